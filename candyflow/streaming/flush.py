@@ -1,0 +1,92 @@
+"""Flushing stream aggregations: per key, gather per-player counts over a period and emit
+them when a condition on the stored period holds.
+
+In each micro-batch, for every key with rows in that batch and with ``W`` the current event
+time watermark in milliseconds (0 before the first one):
+
+1. with no open period, open an empty one starting at ``W``;
+2. test the condition on the stored period, before this batch's rows: by time,
+   ``start + period_ms < W``; by count, ``total > threshold``;
+3. if it holds, emit ``(key, start, W, total, per-player counts)`` and open an empty period
+   at ``W``;
+4. add all of this batch's rows of the key to the open period, whatever their event time;
+5. save the state, every batch.
+
+Spark calls the function once per key and batch with the key's rows in Arrow chunks; only
+the key and player columns cross into Python, and each chunk is folded with a vectorised
+``value_counts``. Periods still open when the stream stops are not emitted (no timeout).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+STATE_SCHEMA = "start_ms long, users array<string>, counts array<long>"
+EMIT_SCHEMA = (
+    "key string, window_start timestamp, window_end timestamp, key_count long, "
+    "users array<string>, counts array<long>"
+)
+
+
+def _folder(by_time: bool, period_ms: int, threshold: int):
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        wm = int(state.getCurrentWatermarkMs())
+        if state.exists:
+            start, users, counts = state.get
+            tally = dict(zip(users, (int(c) for c in counts)))
+        else:
+            start, tally = wm, {}
+        total = sum(tally.values())
+        fire = (start + period_ms < wm) if by_time else (total > threshold)
+        emitted = None
+        if fire:
+            emitted = pd.DataFrame(
+                {
+                    "key": [key[0]],
+                    "window_start": [pd.Timestamp(start, unit="ms", tz="UTC")],
+                    "window_end": [pd.Timestamp(wm, unit="ms", tz="UTC")],
+                    "key_count": [total],
+                    "users": [list(tally.keys())],
+                    "counts": [list(tally.values())],
+                }
+            )
+            start, tally = wm, {}
+        for chunk in chunks:
+            for user, c in chunk["user"].value_counts().items():
+                tally[user] = tally.get(user, 0) + int(c)
+        state.update((start, list(tally.keys()), list(tally.values())))
+        if emitted is not None:
+            yield emitted
+
+    return fold
+
+
+def flush_by(
+    events: DataFrame, key: str, by_time: bool, period_ms: int = 30_000, threshold: int = 1000,
+    delay: str = "30 seconds", time_col: str = "ts",
+) -> DataFrame:
+    """Emitted periods ``key, window_start, window_end, key_count, user_count`` (append)."""
+    keyed = events.withWatermark(time_col, delay).select(F.col(key).alias("key"), "user", time_col)
+    emitted = keyed.groupBy("key").applyInPandasWithState(
+        _folder(by_time, period_ms, threshold), EMIT_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return emitted.select(
+        "key", "window_start", "window_end", "key_count",
+        F.map_from_arrays("users", "counts").alias("user_count"),
+    )
+
+
+def time_flush(events: DataFrame, key: str = "city", period_ms: int = 30_000, delay: str = "30 seconds") -> DataFrame:
+    """Emit a key's period once the watermark passes its start by more than ``period_ms``."""
+    return flush_by(events.where(F.col(key).isNotNull()), key, True, period_ms=period_ms, delay=delay)
+
+
+def count_flush(events: DataFrame, key: str = "color", threshold: int = 1000, delay: str = "30 seconds") -> DataFrame:
+    """Emit a key's period once its stored total exceeds ``threshold``."""
+    return flush_by(events.where(F.col(key).isNotNull()), key, False, threshold=threshold, delay=delay)
