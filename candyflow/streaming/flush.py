@@ -66,12 +66,17 @@ def _folder(by_time: bool, period_ms: int, threshold: int):
     return fold
 
 
-def flush_by(
-    events: DataFrame, key: str, by_time: bool, period_ms: int = 30_000, threshold: int = 1000,
-    delay: str = "30 seconds", time_col: str = "ts",
+def flush_periods(
+    watermarked: DataFrame, key: str, by_time: bool, period_ms: int = 30_000,
+    threshold: int = 1000, time_col: str = "ts",
 ) -> DataFrame:
-    """Emitted periods ``key, window_start, window_end, key_count, user_count`` (append)."""
-    keyed = events.withWatermark(time_col, delay).select(F.col(key).alias("key"), "user", time_col)
+    """Emitted periods ``key, window_start, window_end, key_count, user_count`` (append).
+
+    ``watermarked`` must carry its watermark already, set on the whole input so that rows
+    left out here (null keys) still move event time forward. Rows with a null ``key`` are
+    ignored.
+    """
+    keyed = watermarked.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), "user", time_col)
     emitted = keyed.groupBy("key").applyInPandasWithState(
         _folder(by_time, period_ms, threshold), EMIT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
@@ -82,11 +87,17 @@ def flush_by(
     )
 
 
-def time_flush(events: DataFrame, key: str = "city", period_ms: int = 30_000, delay: str = "30 seconds") -> DataFrame:
+def time_flush(
+    events: DataFrame, key: str = "city", period_ms: int = 30_000, delay: str = "30 seconds",
+    time_col: str = "ts",
+) -> DataFrame:
     """Emit a key's period once the watermark passes its start by more than ``period_ms``."""
-    return flush_by(events.where(F.col(key).isNotNull()), key, True, period_ms=period_ms, delay=delay)
+    return flush_periods(events.withWatermark(time_col, delay), key, True, period_ms=period_ms, time_col=time_col)
 
 
-def count_flush(events: DataFrame, key: str = "color", threshold: int = 1000, delay: str = "30 seconds") -> DataFrame:
+def count_flush(
+    events: DataFrame, key: str = "color", threshold: int = 1000, delay: str = "30 seconds",
+    time_col: str = "ts",
+) -> DataFrame:
     """Emit a key's period once its stored total exceeds ``threshold``."""
-    return flush_by(events.where(F.col(key).isNotNull()), key, False, threshold=threshold, delay=delay)
+    return flush_periods(events.withWatermark(time_col, delay), key, False, threshold=threshold, time_col=time_col)
