@@ -1,23 +1,32 @@
 """The basic and advanced batch reports: many labelled answers in one table.
 
-Each report derives all its questions from one compact pre-aggregate of the events. All
-branches of the final union read the same aggregate, so Spark scans the events once and
-reuses the aggregate's exchange across branches instead of rescanning per question.
+Each report derives its questions from one compact pre-aggregate of the events (one row
+per player and candy, not per event). The aggregate is checkpointed to the session's shared
+checkpoint folder, so the events are scanned and shuffled once, however many questions read
+it; left alone, Catalyst would push each question's filter below the aggregate and rescan
+the events per question.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candyflow.functions import candy as C
 from candyflow.operators import counts, filters, lookup
+from candyflow.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, lineage cut."""
+    checkpoint_root(SparkSession.getActiveSession() or df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _single(question: str, df: DataFrame, value: str = "n") -> DataFrame:
     return df.agg(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias("n")).select(
         F.lit(question).alias("question"), F.lit(None).cast("string").alias("grp"), "n"
@@ -47,6 +56,7 @@ def basic_crush_report(
         filters.time_between_condition("12:00", "13:00").alias("noon"),
         filters.time_between_condition("14:00", "15:00").alias("afternoon"),
     ).agg(counts.n_rows())
+    base = reliable_checkpoint(base)
     red_striped = base.where((F.col("color") == "RED") & F.col("deco").isin("HSTRIPES", "VSTRIPES"))
     wrapped = base.where((F.col("deco") == "WRAPPED") & F.col("noon"))
     per_user = base.groupBy("user").agg(F.sum("n").alias("n"))
@@ -89,6 +99,7 @@ def advanced_crush_report(
         F.count_if(C.deco() == "HSTRIPES").alias("h"),
         F.count_if(C.deco() == "WRAPPED").alias("w"),
     )
+    per_user = reliable_checkpoint(per_user)
     surplus = per_user.where(
         F.col("user").isNotNull() & (F.col("w") > 0) & (F.col("h") > F.col("w"))
     ).select(
