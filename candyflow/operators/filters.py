@@ -26,11 +26,14 @@ def _in_set(col, values) -> F.Column | None:
 def candy_condition(colors: Iterable[str] | str = ("RED",), decos: Iterable[str] | str = ANY):
     """Predicate: colour in ``colors`` and decoration in ``decos``; ``"any"`` keeps all."""
     conds = [c for c in (_in_set(C.color(), colors), _in_set(C.deco(), decos)) if c is not None]
-    cond = F.lit(True)
-    for c in conds:
+    if not conds:
+        return F.lit(True)
+    cond = conds[0]
+    for c in conds[1:]:
         cond = cond & c
-    # A null comparison is not true, so null candies and fields fall out of every set.
-    return F.coalesce(cond, F.lit(False))
+    # A comparison with null is null, which a filter treats as false: null candies and
+    # fields fall out of every set. A plain predicate is pushed into the Parquet scan.
+    return cond
 
 
 def filter_candy(
