@@ -70,6 +70,25 @@ def count_by_known_city(events: DataFrame, homes: DataFrame, broadcast: bool | N
     return joined.groupBy("city").agg(F.sum("n").alias("n"))
 
 
+def city_counts_with_join(events: DataFrame, homes: DataFrame, strategy: str) -> DataFrame:
+    """``count_by_known_city`` with the join strategy fixed: ``"merge"`` (shuffle sort-merge)
+    or ``"broadcast"``.
+
+    Events are counted per player first, so the join meets one row per player; with
+    ``"broadcast"`` the dimension is size-checked and falls back to the merge join when it
+    is too large.
+    """
+    per_user = count_by_user(events).where(F.col("user").isNotNull())
+    dim = homes.where(F.col("city").isNotNull()).select("user", "city")
+    if strategy == "broadcast":
+        dim = lookup.sized(dim)
+    elif strategy == "merge":
+        dim = dim.hint("merge")
+    else:
+        raise ValueError("strategy must be 'merge' or 'broadcast'")
+    return per_user.join(dim, "user", "inner").groupBy("city").agg(F.sum("n").alias("n"))
+
+
 def city_colors_in_range(
     events: DataFrame, homes: DataFrame, city: str = "Velmora", lo="14:00", hi="15:00",
     broadcast: bool | None = None,

@@ -57,6 +57,18 @@ def count_by_known_city(spark: SparkSession, folder: str) -> DataFrame:
     return counts.count_by_known_city(_events(spark, folder), _homes(spark, folder))
 
 
+def city_counts_shuffle_join(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.city_counts_with_join(_events(spark, folder), _homes(spark, folder), "merge")
+
+
+def city_counts_broadcast_join(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.city_counts_with_join(_events(spark, folder), _homes(spark, folder), "broadcast")
+
+
+def deco_surplus_join(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.deco_surplus_by_join(_events(spark, folder))
+
+
 def city_colors_in_range(
     spark: SparkSession, folder: str, city: str = DEFAULT_CITY, lo="14:00", hi="15:00"
 ) -> DataFrame:
