@@ -151,15 +151,19 @@ def with_event_time(spark: SparkSession, folder: str, day: str = "1970-01-01") -
 def order_by_candy(spark: SparkSession, folder: str) -> DataFrame:
     """All rows with their declaration-order ranks, sorted by colour then decoration.
 
-    A global sort range-partitions the rows on the two small rank columns; with only
-    6 x 4 + 1 distinct keys, most range partitions hold one key, and the within-key order
-    is left free so no further tie-breaking sort is needed.
+    The global sort range-partitions its rows by the sort key. The ranks alone have about 25
+    distinct values, and a range partitioner never splits equal keys, so one frequent candy
+    (a colour with PLAIN holds about an eighth of all rows) would land in a single task;
+    ``event_id`` and ``batch_id`` as tie-breakers let the ranges cut through hot ranks. The
+    order among equal ranks is otherwise free.
     """
     ranked = _events(spark, folder).select(
         "event_id", "batch_id", C.color().alias("color"), C.deco().alias("deco"),
         C.color_rank().alias("color_rank"), C.deco_rank().alias("deco_rank"),
     )
-    return ranked.orderBy(F.col("color_rank").asc_nulls_last(), F.col("deco_rank").asc_nulls_last())
+    return ranked.orderBy(
+        F.col("color_rank").asc_nulls_last(), F.col("deco_rank").asc_nulls_last(), "event_id", "batch_id"
+    )
 
 
 def dedupe_crush_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every batch job with reference SQL returns exactly the rows the SQL states."""
+"""Every batch job with result SQL returns exactly the rows the SQL states."""
 
 import os
 
@@ -30,6 +30,6 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", BATCH_WITH_SQL)
-def test_matches_reference_sql(spark, folder, con, name):
+def test_matches_result_sql(spark, folder, con, name):
     df = getattr(batch, name)(spark, folder)
     assert_same(df, con, plans.sql_text(name))

@@ -1,4 +1,4 @@
-"""Stream jobs over the tables of a folder return what their reference SQL states."""
+"""Stream jobs over the tables of a folder return what their result SQL states."""
 
 import os
 
@@ -13,6 +13,6 @@ STREAM_WITH_SQL = [n for n in plans.sql_names() if hasattr(streams, n)]
 
 
 @pytest.mark.parametrize("name", STREAM_WITH_SQL)
-def test_stream_job_matches_reference_sql(spark, name):
+def test_stream_job_matches_result_sql(spark, name):
     folder = sf_dir("0.01")
     assert_same(getattr(streams, name)(spark, folder), duck(folder), plans.sql_text(name))
