@@ -67,3 +67,12 @@ def in_home_city(
     """Events of players whose home city equals ``city`` exactly (left semi join)."""
     dim = homes.where(F.col("city") == F.lit(city)).select("user")
     return events.join(sized(dim, broadcast), "user", "left_semi").select(*events.columns)
+
+
+def pinned(dim: DataFrame) -> DataFrame:
+    """A fixed dimension cached for a stream-static join.
+
+    A streaming query plans its static side again in every micro-batch; with the dimension
+    cached, each batch joins the cached rows instead of re-reading the table's files.
+    """
+    return dim.cache()

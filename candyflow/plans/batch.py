@@ -191,16 +191,16 @@ def approx_minute_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_json(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.decode_messages(tables.crush_messages(spark, folder))
+    return messages.decode_messages(tables.spread(tables.crush_messages(spark, folder)))
 
 
 def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.message_quarantine(tables.crush_messages(spark, folder))
+    return messages.message_quarantine(tables.spread(tables.crush_messages(spark, folder)))
 
 
 def message_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.message_lag_quantiles(tables.crush_messages(spark, folder))
+    return messages.message_lag_quantiles(tables.spread(tables.crush_messages(spark, folder)))
 
 
 def encode_json(spark: SparkSession, folder: str) -> DataFrame:
-    return json_codec.encode_crush(_events(spark, folder))
+    return json_codec.encode_crush(tables.spread(_events(spark, folder)))

@@ -9,6 +9,7 @@ same logic runs on files landing in a folder, on a broker topic, or on the table
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,39 @@ CITY_WINDOW_COLUMNS = ["window_start", "window_end", "city", "n"]
 DECODED_COLUMNS = ["kafka_partition", "kafka_offset", *J.DECODED_FIELDS]
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Starts stateful queries with ``partitions`` state partitions.
+
+    A stateful query takes its partition count from ``spark.sql.shuffle.partitions`` when
+    it first starts and keeps it in its checkpoint for good; the session setting is put back
+    once the query has started.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
     base = work_folder(spark, label)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def run_append(spark: SparkSession, stream: DataFrame, label: str, schema=None) -> DataFrame:
+def run_append(
+    spark: SparkSession, stream: DataFrame, label: str, schema=None, partitions: int | None = None
+) -> DataFrame:
     """Runs ``stream`` into an exactly-once Parquet append sink and returns its rows."""
     out, ck = _paths(spark, label)
-    sinks.finish(sinks.append_parquet(stream, out, ck))
+    with state_partitions(spark, partitions):
+        query = sinks.append_parquet(stream, out, ck)
+    sinks.finish(query)
     return sinks.read_appended(spark, out, schema or stream.schema)
 
 
@@ -49,11 +74,13 @@ def run_printed(spark: SparkSession, stream: DataFrame, label: str, print_rows:
 
 def run_latest(
     spark: SparkSession, stream: DataFrame, label: str, keys: list[str], mode: str = "update",
-    print_rows: int = 0, on_batch=None,
+    print_rows: int = 0, on_batch=None, partitions: int | None = None,
 ) -> DataFrame:
     """Runs an aggregating stream in ``mode`` and returns each key's last emitted row."""
     out, ck = _paths(spark, label)
-    sinks.finish(sinks.epoch_store(stream, out, ck, mode, print_rows, on_batch=on_batch))
+    with state_partitions(spark, partitions):
+        query = sinks.epoch_store(stream, out, ck, mode, print_rows, on_batch=on_batch)
+    sinks.finish(query)
     return sinks.read_latest(spark, out, keys, stream.columns)
 
 
@@ -64,6 +91,7 @@ def build_red_crushes_with_city(
     ticks: DataFrame, homes: DataFrame, color: str = "RED", seed: int = 42
 ) -> DataFrame:
     """Synthetic crushes of ``color`` from rate ticks, with each player's home city."""
+    homes = lookup.pinned(homes)
     players, n_players = synthetic.indexed_values(homes, "user")
     crushes = T.expand_ticks(ticks, players, n_players, seed).where(F.col("color") == F.lit(color))
     return lookup.with_home_city(crushes, homes)
@@ -71,7 +99,7 @@ def build_red_crushes_with_city(
 
 def build_city_windows(events: DataFrame, homes: DataFrame, watermark: str | None = "30 seconds") -> DataFrame:
     """Counts per 30-second window and home city, behind a watermark when one is given."""
-    enriched = lookup.with_home_city(events, homes)
+    enriched = lookup.with_home_city(events, lookup.pinned(homes))
     if watermark:
         return A.watermarked_count(enriched, "city", "30 seconds", watermark)
     return A.tumbling_count(enriched, "city", "30 seconds")
@@ -83,7 +111,7 @@ def build_time_flush(events: DataFrame, homes: DataFrame, period_ms: int = 30_00
     The watermark is set on the arriving events, before the lookup drops nothing and the
     flush ignores rows without a city.
     """
-    enriched = lookup.with_home_city(events.withWatermark("ts", "30 seconds"), homes)
+    enriched = lookup.with_home_city(events.withWatermark("ts", "30 seconds"), lookup.pinned(homes))
     return flush.flush_periods(enriched, "city", True, period_ms=period_ms)
 
 
@@ -103,7 +131,7 @@ def build_count_flush(events: DataFrame, threshold: int = 1000) -> DataFrame:
 def build_published_values(events: DataFrame, homes: DataFrame, colors=COLORS) -> DataFrame:
     """JSON message values of the crushes of ``colors``, with the player's home city."""
     kept = filters.filter_candy(events, colors, filters.ANY)
-    enriched = lookup.with_home_city(kept, homes)
+    enriched = lookup.with_home_city(kept, lookup.pinned(homes))
     return enriched.select(J.to_json_text("candy", "user", "time_us", "city", "ts").alias("value"))
 
 
@@ -195,14 +223,15 @@ def stream_filter_color(spark: SparkSession, folder: str, color: str = "RED") ->
 def stream_lookup_city(spark: SparkSession, folder: str) -> DataFrame:
     """Every streamed crush with its player's home city."""
     events = sources.table_stream(spark, folder, "crush_log")
-    enriched = lookup.with_home_city(events, tables.home_cities(spark, folder))
+    enriched = lookup.with_home_city(events, lookup.pinned(tables.home_cities(spark, folder)))
     return run_append(spark, enriched, "lookup-city").select(*CRUSH_COLUMNS, "city")
 
 
 def stream_city_running_count(spark: SparkSession, folder: str, mode: str = "update") -> DataFrame:
     """Ever-updating crush count per home city, printed per micro-batch."""
     events = sources.table_stream(spark, folder, "crush_log")
-    counts = A.running_count(lookup.with_home_city(events, tables.home_cities(spark, folder)), "city")
+    homes = lookup.pinned(tables.home_cities(spark, folder))
+    counts = A.running_count(lookup.with_home_city(events, homes), "city")
     return run_latest(spark, counts, "city-running", ["city"], mode, print_rows=20)
 
 

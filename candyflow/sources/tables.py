@@ -33,3 +33,17 @@ def crush_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rate_ticks")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    A scan makes one partition per file split, so a small table in one row group is read by a
+    single task. For per-row CPU work such as JSON parsing, such an input is spread
+    round-robin; an input already split at least that finely is returned as scanned, with no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
