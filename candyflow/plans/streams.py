@@ -29,24 +29,38 @@ CITY_WINDOW_COLUMNS = ["window_start", "window_end", "city", "n"]
 DECODED_COLUMNS = ["kafka_partition", "kafka_offset", *J.DECODED_FIELDS]
 
 
+# Late rows are judged against the watermark of the micro-batch they arrive in: a row is
+# dropped when its window ended at or before that watermark. Spark's default since 3.4 judges
+# them against the previous batch's watermark instead, which lets rows for windows closing in
+# the current batch still count. This setting allows one stateful operator per query, which
+# is what the watermarked jobs here use; a query keeps it in its checkpoint.
+CURRENT_WATERMARK_RULE = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Starts stateful queries with ``partitions`` state partitions.
+def started_with(spark: SparkSession, settings: dict[str, str] | None):
+    """Applies ``settings`` while a streaming query starts, then restores the session.
 
-    A stateful query takes its partition count from ``spark.sql.shuffle.partitions`` when
-    it first starts and keeps it in its checkpoint for good; the session setting is put back
-    once the query has started.
+    A query copies the session's settings when it starts, and a stateful query keeps some of
+    them (such as ``spark.sql.shuffle.partitions``, its state partition count) in its
+    checkpoint for good.
     """
-    if not partitions:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    before = {k: spark.conf.get(k, None) for k in (settings or {})}
+    for key, value in (settings or {}).items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def state_partitions(partitions: int) -> dict[str, str]:
+    """Settings that start a stateful query with ``partitions`` state partitions."""
+    return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -55,11 +69,12 @@ def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def run_append(
-    spark: SparkSession, stream: DataFrame, label: str, schema=None, partitions: int | None = None
+    spark: SparkSession, stream: DataFrame, label: str, schema=None,
+    settings: dict[str, str] | None = None,
 ) -> DataFrame:
     """Runs ``stream`` into an exactly-once Parquet append sink and returns its rows."""
     out, ck = _paths(spark, label)
-    with state_partitions(spark, partitions):
+    with started_with(spark, settings):
         query = sinks.append_parquet(stream, out, ck)
     sinks.finish(query)
     return sinks.read_appended(spark, out, schema or stream.schema)
@@ -74,11 +89,11 @@ def run_printed(spark: SparkSession, stream: DataFrame, label: str, print_rows:
 
 def run_latest(
     spark: SparkSession, stream: DataFrame, label: str, keys: list[str], mode: str = "update",
-    print_rows: int = 0, on_batch=None, partitions: int | None = None,
+    print_rows: int = 0, on_batch=None, settings: dict[str, str] | None = None,
 ) -> DataFrame:
     """Runs an aggregating stream in ``mode`` and returns each key's last emitted row."""
     out, ck = _paths(spark, label)
-    with state_partitions(spark, partitions):
+    with started_with(spark, settings):
         query = sinks.epoch_store(stream, out, ck, mode, print_rows, on_batch=on_batch)
     sinks.finish(query)
     return sinks.read_latest(spark, out, keys, stream.columns)
