@@ -1,11 +1,16 @@
 """Stream jobs over the tables of a folder return what their result SQL states."""
 
-import os
+import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from candyflow import plans
+from candyflow.operators import lookup, messages
 from candyflow.plans import streams
+from candyflow.schema import COLORS, DECO_WEIGHTS, DECOS
+from candyflow.sources import parquet_store as P
+from candyflow.sources import tables
 from compare import assert_same, duck
 from conftest import sf_dir
 
@@ -16,3 +21,47 @@ STREAM_WITH_SQL = [n for n in plans.sql_names() if hasattr(streams, n)]
 def test_stream_job_matches_result_sql(spark, name):
     folder = sf_dir("0.01")
     assert_same(getattr(streams, name)(spark, folder), duck(folder), plans.sql_text(name))
+
+
+def within(count: int, n: int, p: float) -> bool:
+    return abs(count - n * p) <= 4 * math.sqrt(n * p * (1 - p))
+
+
+@pytest.fixture(scope="module")
+def tick_total(spark):
+    return tables.rate_ticks(spark, sf_dir("0.01")).agg(F.sum(F.col("tick") % 10)).first()[0]
+
+
+def test_ticks_expand_into_exact_bursts(spark, tick_total):
+    crushes = streams.stream_crushes(spark, sf_dir("0.01")).cache()
+    assert crushes.count() == tick_total
+    assert crushes.select("tick", "pos").distinct().count() == tick_total
+    assert crushes.where((F.col("pos") < 0) | (F.col("pos") >= F.col("tick") % 10)).count() == 0
+    assert crushes.where(F.col("time_us") != F.pmod(F.unix_micros("ts"), F.lit(86_400_000_000))).count() == 0
+    colors = {r["color"]: r["count"] for r in crushes.groupBy("color").count().collect()}
+    assert set(colors) == set(COLORS) and all(within(c, tick_total, 1 / 6) for c in colors.values())
+    decos = {r["deco"]: r["count"] for r in crushes.groupBy("deco").count().collect()}
+    assert all(within(decos[d], tick_total, p) for d, p in zip(DECOS, DECO_WEIGHTS))
+    again = streams.stream_crushes(spark, sf_dir("0.01"))
+    assert P.same_rows(crushes, again)
+
+
+def test_red_crushes_carry_home_cities(spark, tick_total):
+    red = streams.stream_red_crushes_with_city(spark, sf_dir("0.01")).cache()
+    assert red.where(F.col("color") != "RED").count() == 0
+    assert within(red.count(), tick_total, 1 / 6)
+    homes = tables.home_cities(spark, sf_dir("0.01")).withColumnRenamed("city", "home")
+    joined = red.join(homes, "user", "left")
+    assert joined.where(~F.col("city").eqNullSafe(F.col("home"))).count() == 0
+
+
+def test_published_values_decode_to_the_kept_rows(spark):
+    folder = sf_dir("0.01")
+    values = streams.kafka_crush_producer(spark, folder)
+    records = values.select(F.col("value").cast("binary").alias("msg_value"))
+    decoded = messages.decode_messages(records, keep=())
+    events = lookup.with_home_city(tables.crush_log(spark, folder), tables.home_cities(spark, folder))
+    kept = events.where(F.col("candy.color").isin(*COLORS)).select(
+        F.col("candy.color").alias("color"), F.col("candy.deco").alias("deco"), "user", "time_us", "city", "ts"
+    )
+    assert P.same_rows(decoded, kept)
