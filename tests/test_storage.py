@@ -77,3 +77,12 @@ def test_roundtrip_check_deletes_its_folder(spark, events, tmp_path):
     row = P.roundtrip_check(spark, events, target).first()
     assert row["same"] and row["rows_written"] == row["rows_read"] == events.count()
     assert not os.path.exists(target)
+
+
+def test_materialize_keeps_the_table_cached(spark, events):
+    cached, rows, parts = P.materialize(events)
+    try:
+        assert rows == events.count() and parts >= 1
+        assert cached.storageLevel.useMemory or cached.storageLevel.useDisk
+    finally:
+        cached.unpersist()
