@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 2_000_000
-DEFAULT_MAX_BYTES = 256 * 1024 * 1024
+# Limits for broadcasting a dimension. The built hash relation takes about two to three times
+# the string bytes on every executor, so 128 MB of text stays well within executor memory.
+DEFAULT_MAX_ROWS = 1_000_000
+DEFAULT_MAX_BYTES = 128 * 1024 * 1024
 
 
 def fits_broadcast(
