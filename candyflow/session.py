@@ -32,15 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set to a folder every executor can reach (HDFS, an object
     store). Only when the session leaves it unset, as in a local test session, a fresh
-    local folder is created and registered as the session's checkpoint folder.
+    local folder is created and registered as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="candyflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
