@@ -71,10 +71,14 @@ def in_home_city(
     return events.join(sized(dim, broadcast), "user", "left_semi").select(*events.columns)
 
 
-def pinned(dim: DataFrame) -> DataFrame:
+def pinned(dim: DataFrame, key: str = "user", broadcast: bool | None = None) -> DataFrame:
     """A fixed dimension cached for a stream-static join.
 
     A streaming query plans its static side again in every micro-batch; with the dimension
-    cached, each batch joins the cached rows instead of re-reading the table's files.
+    cached, each batch joins the cached rows instead of re-reading the table's files. A
+    dimension too large to broadcast is cached hash-partitioned on ``key``, so each
+    micro-batch shuffles only its own rows to meet it, never the dimension.
     """
-    return dim.cache()
+    if broadcast is None:
+        broadcast = fits_broadcast(dim)
+    return dim.cache() if broadcast else dim.repartition(key).cache()
