@@ -11,6 +11,7 @@ from candyflow.plans import streams
 from candyflow.schema import COLORS, DECO_WEIGHTS, DECOS
 from candyflow.sources import parquet_store as P
 from candyflow.sources import tables
+from candyflow.streaming import sources
 from compare import assert_same, duck
 from conftest import sf_dir
 
@@ -65,3 +66,12 @@ def test_published_values_decode_to_the_kept_rows(spark):
         F.col("candy.color").alias("color"), F.col("candy.deco").alias("deco"), "user", "time_us", "city", "ts"
     )
     assert P.same_rows(decoded, kept)
+
+
+def test_stream_lookup_without_broadcast_matches_the_batch_lookup(spark):
+    folder = sf_dir("0.001")
+    homes = lookup.pinned(tables.home_cities(spark, folder), broadcast=False)
+    events = sources.table_stream(spark, folder, "crush_log")
+    streamed = streams.run_append(spark, lookup.with_home_city(events, homes, broadcast=False), "lookup-shuffle")
+    batch = lookup.with_home_city(tables.crush_log(spark, folder), tables.home_cities(spark, folder))
+    assert P.same_rows(streamed.select(*batch.columns), batch)
