@@ -25,7 +25,6 @@ from candyflow.streaming import transforms as T
 
 log = logging.getLogger(__name__)
 
-CITY_WINDOW_COLUMNS = ["window_start", "window_end", "city", "n"]
 DECODED_COLUMNS = ["kafka_partition", "kafka_offset", *J.DECODED_FIELDS]
 
 
