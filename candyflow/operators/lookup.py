@@ -23,8 +23,8 @@ def fits_broadcast(
 ) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows and ``max_bytes`` bytes of strings.
 
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded whatever the size of
-    the dimension.
+    One aggregation over the dimension, combined in every task (no row is gathered in one
+    place); it costs a scan of the dimension's columns, never of the events.
     """
     size = F.lit(0)
     for name, dtype in dim.dtypes:
@@ -32,7 +32,7 @@ def fits_broadcast(
             size = size + F.coalesce(F.octet_length(F.col(name)), F.lit(0))
         else:
             size = size + F.lit(8)
-    row = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    row = dim.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
