@@ -122,8 +122,8 @@ def build_city_windows(events: DataFrame, homes: DataFrame, watermark: str | Non
 def build_time_flush(events: DataFrame, homes: DataFrame, period_ms: int = 30_000) -> DataFrame:
     """Per home city, periods flushed once the watermark passes their start by ``period_ms``.
 
-    The watermark is set on the arriving events, before the lookup drops nothing and the
-    flush ignores rows without a city.
+    The watermark is set on the arriving events; the lookup keeps every row, and the flush
+    ignores rows without a city.
     """
     enriched = lookup.with_home_city(events.withWatermark("ts", "30 seconds"), lookup.pinned(homes))
     return flush.flush_periods(enriched, "city", True, period_ms=period_ms)
@@ -132,14 +132,11 @@ def build_time_flush(events: DataFrame, homes: DataFrame, period_ms: int = 30_00
 def build_count_flush(events: DataFrame, threshold: int = 1000) -> DataFrame:
     """Per stored colour, periods flushed once their total exceeds ``threshold``.
 
-    Rows without a player or colour are ignored, after the watermark has seen them.
+    Rows without a player or colour are ignored by the flush, after the watermark has seen
+    them.
     """
-    named = (
-        events.withWatermark("ts", "30 seconds")
-        .where(F.col("user").isNotNull())
-        .withColumn("color", F.col("candy.color"))
-    )
-    return flush.flush_periods(named, "color", False, threshold=threshold)
+    colored = events.withWatermark("ts", "30 seconds").withColumn("color", F.col("candy.color"))
+    return flush.flush_periods(colored, "color", False, threshold=threshold)
 
 
 def build_published_values(events: DataFrame, homes: DataFrame, colors=COLORS) -> DataFrame:

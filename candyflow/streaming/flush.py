@@ -15,6 +15,10 @@ time watermark in milliseconds (0 before the first one):
 Spark calls the function once per key and batch with the key's rows in Arrow chunks; only
 the key and player columns cross into Python, and each chunk is folded with a vectorised
 ``value_counts``. Periods still open when the stream stops are not emitted (no timeout).
+
+Rows without a key or player are ignored inside the function, not by a filter in the plan:
+Catalyst would push such a filter below the watermark, which would then stop seeing those
+rows' event times, while the watermark must move with every arriving row.
 """
 
 from __future__ import annotations
@@ -35,6 +39,12 @@ EMIT_SCHEMA = (
 
 def _folder(by_time: bool, period_ms: int, threshold: int):
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        arrived: dict = {}
+        for chunk in chunks:
+            for user, c in chunk["user"].dropna().value_counts().items():
+                arrived[user] = arrived.get(user, 0) + int(c)
+        if key[0] is None or not arrived:
+            return
         wm = int(state.getCurrentWatermarkMs())
         if state.exists:
             start, users, counts = state.get
@@ -43,9 +53,8 @@ def _folder(by_time: bool, period_ms: int, threshold: int):
             start, tally = wm, {}
         total = sum(tally.values())
         fire = (start + period_ms < wm) if by_time else (total > threshold)
-        emitted = None
         if fire:
-            emitted = pd.DataFrame(
+            yield pd.DataFrame(
                 {
                     "key": [key[0]],
                     "window_start": [pd.Timestamp(start, unit="ms", tz="UTC")],
@@ -56,12 +65,9 @@ def _folder(by_time: bool, period_ms: int, threshold: int):
                 }
             )
             start, tally = wm, {}
-        for chunk in chunks:
-            for user, c in chunk["user"].value_counts().items():
-                tally[user] = tally.get(user, 0) + int(c)
+        for user, c in arrived.items():
+            tally[user] = tally.get(user, 0) + c
         state.update((start, list(tally.keys()), list(tally.values())))
-        if emitted is not None:
-            yield emitted
 
     return fold
 
@@ -72,11 +78,11 @@ def flush_periods(
 ) -> DataFrame:
     """Emitted periods ``key, window_start, window_end, key_count, user_count`` (append).
 
-    ``watermarked`` must carry its watermark already, set on the whole input so that rows
-    left out here (null keys) still move event time forward. Rows with a null ``key`` are
-    ignored.
+    ``watermarked`` must carry its watermark already, set on the whole input. Rows with a
+    null ``key`` or ``user`` are ignored by the state function; a key whose rows in a batch
+    are all ignored counts as having no rows in that batch.
     """
-    keyed = watermarked.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), "user", time_col)
+    keyed = watermarked.select(F.col(key).alias("key"), "user", time_col)
     emitted = keyed.groupBy("key").applyInPandasWithState(
         _folder(by_time, period_ms, threshold), EMIT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
