@@ -1,6 +1,7 @@
 """Stream jobs over the tables of a folder return what their result SQL states."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,14 +14,15 @@ from candyflow.sources import parquet_store as P
 from candyflow.sources import tables
 from candyflow.streaming import sources
 from compare import assert_same, duck
-from conftest import sf_dir
+from conftest import data_root, sf_dir
 
 STREAM_WITH_SQL = [n for n in plans.sql_names() if hasattr(streams, n)]
 
 
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", STREAM_WITH_SQL)
-def test_stream_job_matches_result_sql(spark, name):
-    folder = sf_dir("0.01")
+def test_stream_job_matches_result_sql(spark, name, copy):
+    folder = os.path.join(data_root(), copy)
     assert_same(getattr(streams, name)(spark, folder), duck(folder), plans.sql_text(name))
 
 
