@@ -2,6 +2,7 @@
 Python, dimensions are broadcast only when small, and hot keys aggregate map-side."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from candyflow.operators import lookup
 from candyflow.plans import batch
@@ -61,3 +62,39 @@ def test_small_dimension_is_broadcast_and_a_large_one_is_not(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_player_is_split_when_the_dimension_is_not_broadcast(spark):
+    # One player holds a third of 300,000 rows; the other rows spread over 1,000 players.
+    events = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .otherwise(F.concat(F.lit("p"), (F.col("id") % 1000).cast("string"))).alias("user"),
+        F.col("id").alias("event_id"),
+    )
+    homes = spark.range(1000).select(
+        F.concat(F.lit("p"), F.col("id").cast("string")).alias("user"), F.lit("C").alias("city")
+    ).union(spark.createDataFrame([("hot", "H")], "user string, city string"))
+    before = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for key, value in SKEW_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        joined = lookup.with_home_city(events, homes, broadcast=False)
+        rows = joined.collect()
+        assert len(rows) == 300_000 and sum(r["city"] == "H" for r in rows) == 100_000
+        assert "SortMergeJoin(skew=true)" in plan_of(joined)
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
