@@ -74,10 +74,11 @@ def late_row_audit(
 ) -> DataFrame:
     """Per arrival batch: rows, rows without ts, rows behind the watermark and the worst lag.
 
-    The watermark table has one row per arrival batch; after a size check it is broadcast
-    into the event scan, so events are never shuffled, only per-batch partial counts.
+    The watermark table has one row per arrival batch; it is cached, size-checked and then
+    broadcast into the event scan, so the events are scanned twice (once for the table) and
+    never shuffled, only per-batch partial counts.
     """
-    marks = batch_watermarks(events, delay_seconds)
+    marks = batch_watermarks(events, delay_seconds).cache()
     rows = events.select("batch_id", F.unix_micros("ts").alias("ts_us"))
     joined = rows.join(lookup.sized(marks, broadcast), "batch_id", "left")
     late = F.col("ts_us").isNotNull() & F.col("wm_us").isNotNull() & (F.col("ts_us") < F.col("wm_us"))
