@@ -74,6 +74,25 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return unequal.limit(1).count() == 0
 
 
+def compare_rows(a: DataFrame, b: DataFrame) -> tuple[int, int, bool]:
+    """Row counts of ``a`` and ``b`` and whether they hold the same multiset, in one job.
+
+    Every distinct row gets its copy counts in ``a`` and in ``b`` from one aggregation over
+    both tables; a second, global aggregation sums them and checks that they agree per row.
+    """
+    cols = a.columns
+    signed = a.withColumn("_in_a", F.lit(1)).withColumn("_in_b", F.lit(0)).unionByName(
+        b.toDF(*cols).withColumn("_in_a", F.lit(0)).withColumn("_in_b", F.lit(1))
+    )
+    per_row = signed.groupBy(*cols).agg(F.sum("_in_a").alias("_a"), F.sum("_in_b").alias("_b"))
+    row = per_row.agg(
+        F.coalesce(F.sum("_a"), F.lit(0)).alias("a"),
+        F.coalesce(F.sum("_b"), F.lit(0)).alias("b"),
+        F.coalesce(F.bool_and(F.col("_a") == F.col("_b")), F.lit(True)).alias("same"),
+    ).first()
+    return int(row["a"]), int(row["b"]), bool(row["same"])
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder this library created, on any Hadoop-compatible file system."""
     jvm = getattr(spark.sparkContext, "_jvm", None)
@@ -92,9 +111,7 @@ def roundtrip_check(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     write_parquet(df, path, "error")
     try:
-        back = read_parquet(spark, path, df.schema)
-        written, read = df.count(), back.count()
-        same = written == read and same_rows(df, back)
+        written, read, same = compare_rows(df, read_parquet(spark, path, df.schema))
     finally:
         remove_folder(spark, path)
     schema = "rows_written bigint, rows_read bigint, same boolean"
