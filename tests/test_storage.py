@@ -6,9 +6,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from candyflow import plans
+from candyflow.plans import storage
 from candyflow.schema import CRUSH_LOG
 from candyflow.sources import parquet_store as P
 from candyflow.sources import tables
+from compare import assert_same, duck
 from conftest import sf_dir
 
 
@@ -86,3 +89,12 @@ def test_materialize_keeps_the_table_cached(spark, events):
         assert cached.storageLevel.useMemory or cached.storageLevel.useDisk
     finally:
         cached.unpersist()
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "name", [n for n in plans.sql_names() if hasattr(storage, n)]
+)
+def test_storage_job_matches_result_sql(spark, name, copy):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], copy)
+    assert_same(getattr(storage, name)(spark, folder), duck(folder), plans.sql_text(name))
