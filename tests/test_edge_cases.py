@@ -116,3 +116,14 @@ def test_basic_report_single_counts_present_when_zero(spark, homes):
 def test_unknown_user_report(events, homes):
     rows = quality.unknown_user_report(events, homes).collect()
     assert [(r["user"], r["n"], r["known_after_trim"]) for r in rows] == [("dan", 1, False)]
+
+
+@pytest.mark.parametrize("strategy", ["merge", "broadcast"])
+def test_city_counts_agree_under_both_join_strategies(events, homes, strategy):
+    got = as_dict(counts.city_counts_with_join(events, homes, strategy), "city")
+    assert got == {"Ismaning": 7, "Cluj": 4}
+
+
+def test_unknown_join_strategy_is_refused(events, homes):
+    with pytest.raises(ValueError):
+        counts.city_counts_with_join(events, homes, "nested-loop")
