@@ -9,7 +9,6 @@ the events per question.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from candyflow.functions import candy as C
 from candyflow.operators import counts, filters, lookup
 from candyflow.session import checkpoint_root
 
-log = logging.getLogger(__name__)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -48,7 +46,7 @@ def basic_crush_report(
     ``by_color`` (stored values); ``blue_by_deco``; ``by_city`` (unknown players null);
     ``city_colors_14_15`` for residents of ``city``. Single counts are always present.
     """
-    log.info("basic report over %s partitions of events", events.rdd.getNumPartitions())
+    print(f"basic report over {events.rdd.getNumPartitions()} partitions of events")
     base = events.groupBy(
         "user",
         C.color().alias("color"),

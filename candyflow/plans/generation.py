@@ -24,13 +24,14 @@ def distributed_events(
 ) -> DataFrame:
     """``rows_per_partition * partitions`` events laid out as ``partitions`` equal partitions.
 
-    With a broadcastable dimension the player draw is a map-side join that keeps the
-    generated layout; otherwise the rows are range-partitioned back by ``row_id``.
+    With a broadcastable player pool the player draw is a map-side join that keeps the
+    generated layout; otherwise each row is sent back to the partition its ``row_id`` names.
     """
     n = rows_per_partition * partitions
     events = synthetic.generate_crushes(spark, homes, n, partitions, seed)
-    if not lookup.fits_broadcast(homes):
-        events = events.repartitionByRange(partitions, "row_id")
+    pool, _ = synthetic.indexed_values(homes, "user")
+    if not lookup.fits_broadcast(pool.select("idx", "user")):
+        events = events.repartitionById(partitions, F.floor(F.col("row_id") / rows_per_partition).cast("int"))
     return events
 
 

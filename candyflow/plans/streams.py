@@ -62,17 +62,18 @@ def state_partitions(partitions: int) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
-def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
-    base = work_folder(spark, label)
+def _paths(spark: SparkSession, label: str, run_folder: str | None = None) -> tuple[str, str]:
+    """Output and checkpoint folders: a job started again in its ``run_folder`` goes on where it stopped."""
+    base = run_folder or work_folder(spark, label)
     return f"{base}/out", f"{base}/checkpoint"
 
 
 def run_append(
     spark: SparkSession, stream: DataFrame, label: str, schema=None,
-    settings: dict[str, str] | None = None,
+    settings: dict[str, str] | None = None, run_folder: str | None = None,
 ) -> DataFrame:
     """Runs ``stream`` into an exactly-once Parquet append sink and returns its rows."""
-    out, ck = _paths(spark, label)
+    out, ck = _paths(spark, label, run_folder)
     with started_with(spark, settings):
         query = sinks.append_parquet(stream, out, ck)
     sinks.finish(query)
@@ -89,9 +90,10 @@ def run_printed(spark: SparkSession, stream: DataFrame, label: str, print_rows:
 def run_latest(
     spark: SparkSession, stream: DataFrame, label: str, keys: list[str], mode: str = "update",
     print_rows: int = 0, on_batch=None, settings: dict[str, str] | None = None,
+    run_folder: str | None = None,
 ) -> DataFrame:
     """Runs an aggregating stream in ``mode`` and returns each key's last emitted row."""
-    out, ck = _paths(spark, label)
+    out, ck = _paths(spark, label, run_folder)
     with started_with(spark, settings):
         query = sinks.epoch_store(stream, out, ck, mode, print_rows, on_batch=on_batch)
     sinks.finish(query)
@@ -253,25 +255,29 @@ def stream_tumbling_count(spark: SparkSession, folder: str, mode: str = "update"
     return run_latest(spark, windows, "city-tumbling", ["window_start", "city"], mode)
 
 
-def stream_archive_crush_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Arriving crush files landed in a Parquet table, each row exactly once."""
+def stream_archive_crush_log(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Arriving crush files landed in a Parquet table, each row exactly once.
+
+    Started again with the same ``run_folder``, it lands only what has arrived since.
+    """
     events = sources.table_stream(spark, folder, "crush_log")
-    return run_append(spark, events, "crush-archive")
+    return run_append(spark, events, "crush-archive", run_folder=run_folder)
 
 
 def kafka_crush_producer(
     spark: SparkSession, folder: str, colors=COLORS, bootstrap_servers: str | None = None,
-    topic: str = "crush-events", options: dict[str, str] | None = None,
+    topic: str = "crush-events", options: dict[str, str] | None = None, run_folder: str | None = None,
 ) -> DataFrame:
     """Publishes the chosen colours' crushes, with home city, as keyless JSON messages.
 
     With ``bootstrap_servers`` the messages go to the broker topic; otherwise they are
     landed as a Parquet folder of message values, and the published values are returned.
+    Started again with the same ``run_folder``, only new crushes are published.
     """
     events = sources.table_stream(spark, folder, "crush_log")
     values = build_published_values(events, tables.home_cities(spark, folder), colors)
     if bootstrap_servers:
-        _, ck = _paths(spark, "producer")
+        _, ck = _paths(spark, "producer", run_folder)
         sinks.finish(sinks.kafka(values, bootstrap_servers, topic, ck, options, available_now=True))
         return spark.createDataFrame([], "value string")
-    return run_append(spark, values, "producer")
+    return run_append(spark, values, "producer", run_folder=run_folder)

@@ -31,12 +31,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach (HDFS, an object
-    store). Only when the session leaves it unset, as in a local test session, a fresh
-    local folder is created and registered as the context's checkpoint folder.
+    store); without it an error is raised. Only a local session may leave it unset: a fresh
+    local folder is then created and registered as the context's checkpoint folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="candyflow-checkpoints-")
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:

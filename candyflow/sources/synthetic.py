@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candyflow.operators import lookup
 from candyflow.schema import COLORS, DECOS, MICROS_PER_MINUTE, MINUTES_PER_DAY
+from candyflow.session import checkpoint_root
 
 _UNIT = 1 << 30
 
@@ -57,7 +58,9 @@ def dense_index(df: DataFrame, order_by: str, name: str = "idx") -> DataFrame:
     table with one row per partition). The number is the row's rank in the global order, so
     it does not depend on how many partitions the ranges were cut into.
     """
-    parted = df.repartitionByRange(order_by).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # Stored, so that numbering and counting see the same rows in each partition.
+    parted = df.repartitionByRange(order_by).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -7,7 +7,7 @@ import pytest
 from candyflow import plans
 from candyflow.plans import batch
 from compare import assert_same, duck
-from conftest import data_root
+from data_folders import data_root
 
 BATCH_WITH_SQL = [n for n in plans.sql_names() if hasattr(batch, n)]
 

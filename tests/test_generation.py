@@ -10,7 +10,7 @@ from candyflow.plans import generation
 from candyflow.schema import COLORS, DECO_WEIGHTS, DECOS
 from candyflow.sources import parquet_store as P
 from candyflow.sources import synthetic, tables
-from conftest import sf_dir
+from data_folders import sf_dir
 
 N = 120_000
 

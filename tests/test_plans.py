@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from candyflow.operators import lookup
 from candyflow.plans import batch
 from candyflow.sources import tables
-from conftest import sf_dir
+from data_folders import sf_dir
 
 NO_PYTHON = ["ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]
 

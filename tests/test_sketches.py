@@ -7,7 +7,7 @@ import pytest
 
 from candyflow.plans import batch
 from compare import duck
-from conftest import data_root
+from data_folders import data_root
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -12,7 +12,7 @@ from candyflow.schema import CRUSH_LOG
 from candyflow.sources import parquet_store as P
 from candyflow.sources import tables
 from compare import assert_same, duck
-from conftest import sf_dir
+from data_folders import sf_dir
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from candyflow.sources import parquet_store as P
 from candyflow.sources import tables
 from candyflow.streaming import sources
 from compare import assert_same, duck
-from conftest import data_root, sf_dir
+from data_folders import data_root, sf_dir
 
 STREAM_WITH_SQL = [n for n in plans.sql_names() if hasattr(streams, n)]
 
