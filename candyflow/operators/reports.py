@@ -9,7 +9,6 @@ the events per question.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,6 @@ from candyflow.operators import counts, filters, lookup
 from candyflow.session import checkpoint_root
 
 
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder, lineage cut."""
     checkpoint_root(SparkSession.getActiveSession() or df.sparkSession)
