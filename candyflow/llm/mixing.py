@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from candyflow.llm.texts import let, saved, table
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]++"
 WEIGHTS = (3, 1, 2)
 FACTOR, MOST_COPIES = 1.5, 2.0
 GROUP = 32
@@ -136,26 +136,27 @@ def _rounded(units: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``(doc_id, source, size, target, copies)``: how often the mix takes each document.
+    """``(doc_id, source, text_hash, size, target, copies)``: how often the mix takes each document.
 
     Sizes are numbers of words; documents without any (null, empty, blank) are never taken.
-    Rows that agree in id, source and size are decided together and give one row, with
-    ``copies`` for each of them. Missing ids and sources are values of their own.
+    Rows that agree in id, source and text are decided together and give one row, with
+    ``copies`` for each of them. ``text_hash`` tells apart rows that share an id. Missing ids
+    and sources are values of their own.
     """
     sizes = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-        _words(F.col(text_col)).alias("size"))
-    rows = saved(sizes.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("rows")))
+        F.xxhash64(text_col).alias("text_hash"), _words(F.col(text_col)).alias("size"))
+    rows = saved(sizes.groupBy("doc_id", "source", "text_hash", "size").agg(F.count(F.lit(1)).alias("rows")))
     targets = source_targets(rows.select("source", (F.col("size") * F.col("rows")).alias("size")))
     planned = rows.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
-        F.xxhash64("doc_id", "source", "size").alias("id"), "doc_id", "source", "size", "target",
+        F.xxhash64("doc_id", "source", "text_hash").alias("id"), "doc_id", "source", "text_hash", "size", "target",
         F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
         (F.col("size") * F.col("rows")).cast("double").alias("words"))
     planned = saved(planned)
     share = F.col("rate") - F.floor("rate")
     extra = _rounded(planned.where((share > 0) & (F.col("size") > 0)).select("source", "id", "words", share.alias("share")))
     return planned.join(extra, "id", "left").select(
-        "doc_id", "source", "size", "target",
+        "doc_id", "source", "text_hash", "size", "target",
         (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("bigint").alias("copies"))
 
 
@@ -163,10 +164,10 @@ def with_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with ``copies``, how often the mix takes each row; a column of that name is replaced."""
     docs = docs.drop("copies")
     mixed = mix_sources(docs).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies")
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"), "copies")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (
-        _words(F.col("text")) == F.col("_size"))
-    return docs.join(mixed, same).select(*docs.columns, "copies")
+        F.col("_own_hash") == F.col("_hash"))
+    return docs.withColumn("_own_hash", F.xxhash64("text")).join(mixed, same).select(*docs.columns, "copies")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
