@@ -160,14 +160,21 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("bigint").alias("copies"))
 
 
-def with_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``copies``, how often the mix takes each row; a column of that name is replaced."""
-    docs = docs.drop("copies")
+def with_copies(docs: DataFrame, out: str = "copies") -> DataFrame:
+    """``docs`` with ``out``, how often the mix takes each row; a column of that name is replaced."""
+    docs = docs.drop(out)
     mixed = mix_sources(docs).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"), "copies")
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
+        F.col("copies").alias(out))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (
         F.col("_own_hash") == F.col("_hash"))
-    return docs.withColumn("_own_hash", F.xxhash64("text")).join(mixed, same).select(*docs.columns, "copies")
+    return docs.withColumn("_own_hash", F.xxhash64("text")).join(mixed, same).select(*docs.columns, out)
+
+
+def take_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes each: some not at all, some more than once."""
+    copies = F.array_repeat(F.lit(0), F.col("_copies").cast("int"))
+    return with_copies(docs, out="_copies").withColumn("_copy", F.explode(copies)).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

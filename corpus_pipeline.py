@@ -48,8 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with ``copies``, the number of times the mix takes each, which may be 0."""
-    return mixing.with_copies(docs)
+    """Every document as often as the mix takes it, so that each source has its target share."""
+    return mixing.take_copies(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

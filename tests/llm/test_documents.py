@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from candyflow.llm import decontamination, line_dedup, lm_scoring, mixing, ngram_join
 from candyflow.llm.components import connected_components
 from candyflow.llm.fingerprints import fingerprint, likeness
@@ -91,6 +92,16 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert all(abs(taken[s] - target[s]) <= 60 for s in target) and target["c"] == 0
 
 
+def test_mixed_corpus_holds_each_document_as_often_as_taken(spark):
+    rows = [(i, " ".join(["w"] * (i % 40)), "abc"[i % 7 % 3], "x") for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect()}
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert Counter(r.doc_id for r in mixed.collect()) == Counter(copies) - Counter()
+    assert {0, 1, 2} == set(copies.values())
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     base = words(9, 300)
     texts = [" ".join(base), "  ".join(base) + "\n", " ".join(base[:200] + words(10, 100)), None, "", "  ", "one", " ".join(["a"] * 50)]
