@@ -1,11 +1,14 @@
-"""Scores texts with an n-gram language model run as a weighted backoff automaton.
-
-Every n-gram that makes up at least ``LEAST_SHARE`` of the corpus becomes an arc, so there
-are at most ``1 / LEAST_SHARE`` arcs of each order at any corpus size, few enough to send to
-every task. A state is the longest known history. A word without an arc takes the state's
-failure arc, which costs the state's backoff weight, to the next shorter history, and in the
-end to single words. Rarer single words keep exact counts too, in a distributed table that is
-joined to the texts, since their probability adds to the score whatever the state.
+"""Scores texts with an n-gram language model, a weighted backoff automaton kept as a table.
+
+A state is a history of words that the corpus holds, and every n-gram of the corpus is an arc
+from its history, also one that occurs once. A word without an arc takes the state's failure
+arc, which costs the state's backoff weight, to the next shorter history, and in the end to
+single words. The arcs grow with the corpus, so they stay distributed and are joined to the
+n-grams of the texts. For that, each arc holds what it adds to the path that fails all the way
+to single words; the sum over all n-grams of a text is then the weight of its path.
+
+Single words that make up at least ``LEAST_SHARE`` of the corpus are sent to every task, at
+most ``1 / LEAST_SHARE`` of them; the counts of all others are joined to the texts.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,149 +75,108 @@ class Numbered(dict):
         return value
 
 
-def _found(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The places of ``keys`` in the sorted array ``known``, -1 where missing or negative."""
-    if not len(known):
-        return np.full(len(keys), -1, dtype=np.int64)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where((known[at] == keys) & (keys >= 0), at, -1)
+def _text_key(text: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
-def _ngram_keys(words: np.ndarray, grams: list[np.ndarray]) -> np.ndarray:
-    """Keys of the n-grams one longer than the longest in ``grams``, whose two parts are both known."""
-    history = words
-    for known in grams:
-        keys = np.where((history[:-1] >= 0) & (words[1:] >= 0), history[:-1] << SHIFT | words[1:], -1)
-        history = np.concatenate([[-1], _found(keys, known)])
-    shorter = history[1:] if grams else words[1:]
-    keys = history[:-1] << SHIFT | words[1:]
-    return keys[(history[:-1] >= 0) & (words[1:] >= 0) & (shorter >= 0)]
+def _word_scorer(words: np.ndarray, counts: np.ndarray, scale: float):
+    """The function that scores the single words of one text, for use within one task.
 
+    It returns a key of the text, the number of tokens, of frequent ones, the log probability
+    of these, and the hashes of the rare ones.
+    """
+    numbers, single = Numbered(words), np.log10((counts + ADDED) / scale).tolist()
 
-def _frequent_ngrams(texts: DataFrame, frequent: np.ndarray, grams: list[np.ndarray], least: float):
-    """Sorted keys and counts of the next longer n-grams met at least ``least`` times."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, grams))
+    def score(text: bytes) -> tuple:
+        tokens, base, rare = tokens_of(text), 0.0, []
+        for token in tokens:
+            word = numbers[token]
+            if word < 0:
+                rare.append(numbers.hashes[token])
+            else:
+                base += single[word]
+        return _text_key(text), len(tokens), len(tokens) - len(rare), base, rare
+
+    return score
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, known = shared.value
-        numbers, waiting, size = Numbered(words), [], 0
+
+def _tokens(docs: DataFrame, order: int) -> DataFrame:
+    """``(text_key, learn, w0, w1, ...)``: each token of each text and the ``order - 1`` before it, null before the start."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, waiting, size = WordHashes(), [], 0
 
         def flushed() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(waiting or [np.array([], np.int64)]), return_counts=True)
+            keys, learn, words = zip(*waiting)
+            lengths = np.array([len(w) for w in words])
+            place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            flat = np.concatenate(words)
+            columns = {"text_key": pa.array(np.repeat(np.array(keys, np.int64), lengths)),
+                       "learn": pa.array(np.repeat(np.array(learn, bool), lengths))}
+            for back in range(order):
+                columns[f"w{back}"] = pa.array(np.roll(flat, back), mask=place < back)
             waiting.clear()
-            return pa.RecordBatch.from_pydict({"gram": pa.array(keys, pa.int64()), "n": pa.array(n, pa.int64())})
+            return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
-            for text in binary_list(batch.column(0)):
-                waiting.append(_ngram_keys(np.array([numbers[w] for w in tokens_of(text)], dtype=np.int64), known))
-                size += len(waiting[-1])
-                if size > 8 * FLUSH:
+            for text, learn in zip(binary_list(batch.column(0)), batch.column(1).to_pylist()):
+                words = np.array([hashes[w] for w in tokens_of(text)], dtype=np.int64)
+                waiting.append((_text_key(text), learn, words))
+                size += len(words)
+                if size > FLUSH // 8:
                     yield flushed()
                     size = 0
-        yield flushed()
+        if waiting:
+            yield flushed()
+
+    words = "".join(f", w{back} bigint" for back in range(order))
+    return docs.select("text", "learn").mapInArrow(spread, "text_key bigint, learn boolean" + words)
 
-    counted = texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = counted.where(F.col("n") >= least).orderBy("gram").toArrow()
-    return rows["gram"].to_numpy(), rows["n"].to_numpy()
-
-
-class Automaton:
-    """States are numbered by order: the root, frequent words, then longer histories."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]],
-                 total: int, distinct: int):
-        self.words, self.grams, self.scale = words, [keys for keys, _ in grams], total + ADDED * (distinct + 1)
-        self.single = (counts + ADDED) / self.scale
-        self.chances, self.backoff = [], []
-        mask = (1 << SHIFT) - 1
-        history_counts = counts
-        for keys, n in grams:
-            history, word = keys >> SHIFT, keys & mask
-            chance = (n - DISCOUNT) / history_counts[history]
-            shorter = self._chance(self._shorter(history), word)
-            kept = np.bincount(history, chance, len(history_counts))
-            covered = np.bincount(history, shorter, len(history_counts))
-            self.backoff.append(np.clip(1 - kept, 1e-9, 1) / np.clip(1 - covered, 1e-9, 1))
-            self.chances.append(chance)
-            history_counts = n
-
-    def _shorter(self, history: np.ndarray) -> np.ndarray | None:
-        """The histories without their first word, or None where that leaves none."""
-        level = len(self.chances)
-        if not level:
-            return None
-        last = self.grams[level - 1][history]
-        if level == 1:
-            return last & (1 << SHIFT) - 1
-        before = self.grams[level - 2][last >> SHIFT] & (1 << SHIFT) - 1
-        return _found(before << SHIFT | last & (1 << SHIFT) - 1, self.grams[level - 2])
-
-    def _chance(self, history: np.ndarray | None, word: np.ndarray) -> np.ndarray:
-        """Probabilities of ``word`` after histories of the longest order finished so far."""
-        if history is None:
-            return self.single[word]
-        level = len(self.chances) - 1
-        arc = _found(history << SHIFT | word, self.grams[level])
-        if level == 0:
-            lower = self.single[word]
-        else:
-            last = self.grams[0][history] & (1 << SHIFT) - 1
-            below = _found(last << SHIFT | word, self.grams[0])
-            lower = np.where(below >= 0, self.chances[0][below], self.backoff[0][last] * self.single[word])
-        return np.where(arc >= 0, self.chances[level][arc], self.backoff[level][history] * lower)
-
-    def scorer(self):
-        """The function that scores one text, for use within one task.
-
-        It returns the number of tokens, of frequent ones, the single-word and the model's log
-        probability without the rare words, and the hashes of the rare words.
-        """
-        numbers = Numbered(self.words)
-        single = np.log10(self.single).tolist()
-        arcs, failure, offset = {}, {}, 0
-        offsets = [0, len(self.words)]
-        for keys in self.grams:
-            offsets.append(offsets[-1] + len(keys))
-        mask = (1 << SHIFT) - 1
-        for level, keys in enumerate(self.grams):
-            target = np.arange(len(keys)) + offsets[level + 1] if level + 1 < len(self.grams) else None
-            if target is None:  # the longest n-grams lead to the history that drops their first word
-                if level:
-                    middle = self.grams[level - 1][keys >> SHIFT] & mask
-                    target = _found(middle << SHIFT | keys & mask, self.grams[level - 1]) + offsets[level]
-                else:
-                    target = keys & mask
-            states = (keys >> SHIFT) + offsets[level]
-            arcs.update(zip((states << SHIFT | keys & mask).tolist(),
-                            zip(np.log10(self.chances[level]).tolist(), target.tolist())))
-            weights = np.log10(self.backoff[level])
-            shorter = (self.grams[level - 1] & mask) if level else np.full(len(weights), -1)
-            failure.update(zip(range(offsets[level], offsets[level + 1]), zip(weights.tolist(), shorter.tolist())))
-
-        def score(text: bytes) -> tuple:
-            tokens = tokens_of(text)
-            state, base, total, rare = -1, 0.0, 0.0, []
-            for token in tokens:
-                word = numbers[token]
-                if word < 0:
-                    rare.append(numbers.hashes[token])
-                else:
-                    base += single[word]
-                while state >= 0:
-                    arc = arcs.get(state << SHIFT | word) if word >= 0 else None
-                    if arc:
-                        total += arc[0]
-                        state = arc[1]
-                        break
-                    weight, state = failure[state]
-                    total += weight
-                else:
-                    if word >= 0:
-                        total += single[word]
-                    state = word
-            return len(tokens), len(tokens) - len(rare), base, total, rare
-
-        return score
+
+def _gram(first: int, last: int) -> Column:
+    """The key of the n-gram from ``first`` to ``last`` tokens back: a hash of its history's key and its ending's."""
+    if first == last:
+        return F.col(f"w{last}")
+    return F.xxhash64(_gram(first, last + 1), _gram(first - 1, last))
+
+
+def _arcs(docs: DataFrame, counts: DataFrame, scale: float, order: int) -> DataFrame:
+    """``(gram, whole, gain)``: log probabilities of all n-grams, and what each adds to its path.
+
+    ``gain`` is the change against the path that fails at the n-gram's history and goes on
+    with its ending. The backoff weight of a history is a row of its own, as it counts wherever
+    the history occurs.
+    """
+    shorter = counts.select(F.col("word").alias("gram"), ((F.col("n") + ADDED) / scale).alias("chance"))
+    rows = shorter.select("gram", F.log10("chance").alias("whole"), F.lit(0.0).alias("gain"))
+    for back in range(1, order):
+        grams = _tokens(docs.where("learn"), back + 1).where(F.col(f"w{back}").isNotNull()).select(
+            _gram(back, 1).alias("history"), _gram(back - 1, 0).alias("ending"))
+        grams = grams.groupBy("history", "ending").agg(F.count(F.lit(1)).alias("n"))
+        grams = saved(grams.join(shorter.select(F.col("gram").alias("ending"), F.col("chance").alias("shorter")), "ending"))
+        left = F.lit(DISCOUNT) * F.count(F.lit(1)) / F.sum("n")
+        states = saved(grams.groupBy("history").agg(
+            F.sum("n").alias("total"),
+            F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(1 - F.sum("shorter"), F.lit(1e-9))).alias("failure")))
+        arcs = grams.join(states, "history").withColumn("chance", (F.col("n") - DISCOUNT) / F.col("total")).select(
+            F.xxhash64("history", "ending").alias("gram"), "chance", F.log10("chance").alias("whole"),
+            (F.log10("chance") - F.log10("shorter") - F.col("failure")).alias("gain"))
+        shorter = arcs.select("gram", "chance")
+        rows = rows.union(arcs.select("gram", "whole", "gain")).union(
+            states.select("history", F.lit(0.0), "failure"))
+    return rows
+
+
+def _paths(docs: DataFrame, arcs: DataFrame, order: int) -> DataFrame:
+    """``(text_key, learn, path)``: sums over the n-grams of all texts with that key.
+
+    The model knows every n-gram of a text it learned from, so there the longest ones have the
+    whole probability. Elsewhere ``path`` is what n-grams add to that of single words.
+    """
+    grams = [F.when(F.col(f"w{back}").isNotNull(), _gram(back, 0)) for back in reversed(range(order))]
+    asked = _tokens(docs, order).select("text_key", "learn", F.explode(
+        F.when(F.col("learn"), F.array(F.coalesce(*grams))).otherwise(F.array(*grams))).alias("gram"))
+    return asked.join(arcs, "gram").groupBy("text_key", "learn").agg(
+        F.sum(F.when(F.col("learn"), F.col("whole")).otherwise(F.col("gain"))).alias("path"))
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -223,36 +186,35 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row,
     repeated ones included. Null and empty texts consist of their end alone. ``base_score``
     adds up single-word probabilities; ``score`` is that of the automaton. With nothing to
-    learn from, all tokens are unknown and equally likely.
+    learn from, all tokens are unknown and equally likely. ``least_share`` decides which word
+    counts are sent to every task, not the result.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), learn.alias("learn"))
-    texts = docs.where("learn").select("text")
-    counts = saved(_word_counts(texts).where("n > 0"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                       F.coalesce(learn, F.lit(False)).alias("learn"))
+    counts = saved(_word_counts(docs.where("learn").select("text")).where("n > 0"))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    least = max(2.0, least_share * total)
-    rows = counts.where(F.col("n") >= least).orderBy("word").toArrow()
-    words, word_counts = rows["word"].to_numpy(), rows["n"].to_numpy()
-    grams: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(order - 1):
-        grams.append(_frequent_ngrams(texts, words, [keys for keys, _ in grams], least))
-    shared = docs.sparkSession.sparkContext.broadcast(Automaton(words, word_counts, grams, total, distinct))
+    scale = total + ADDED * (distinct + 1)
+    rows = counts.where(F.col("n") >= max(2.0, least_share * total)).orderBy("word").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((rows["word"].to_numpy(), rows["n"].to_numpy()))
     score = text_function(
-        "n_tokens bigint, n_frequent bigint, base double, total double, rare array<bigint>",
-        lambda: shared.value.scorer())
-    scored = saved(docs.select("doc_id", score(F.col("text")).alias("s")).select("doc_id", "s.*"))
+        "text_key bigint, n_tokens bigint, n_frequent bigint, base double, rare array<bigint>",
+        lambda: _word_scorer(*shared.value, scale))
+    scored = saved(docs.select("doc_id", "learn", score(F.col("text")).alias("s")).select("doc_id", "learn", "s.*"))
     scored = scored.withColumn("row", F.monotonically_increasing_id())
-    scale = total + ADDED * (distinct + 1)
     unseen = log10(ADDED / scale)
     found = (
         scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
         .groupBy("row").agg(
             F.count(F.lit(1)).alias("n_found"),
             F.sum(F.log10((F.col("n") + ADDED) / scale) - unseen).alias("gain")))
-    rare = F.size("rare") * F.lit(unseen) + F.coalesce("gain", F.lit(0.0))
-    return scored.join(found, "row", "left").select(
+    base = F.col("base") + F.size("rare") * F.lit(unseen) + F.coalesce("gain", F.lit(0.0))
+    copies = scored.groupBy("text_key", "learn").agg(F.count(F.lit(1)).alias("copies"))
+    paths = _paths(docs, _arcs(docs, counts, scale, order), order).join(copies, ["text_key", "learn"]).select(
+        "text_key", "learn", (F.col("path") / F.col("copies")).alias("path"))
+    return scored.join(found, "row", "left").join(paths, ["text_key", "learn"], "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("base") + rare).alias("base_score"),
-        (F.col("total") + rare).alias("score"))
+        F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"),
+        (F.when(F.col("learn"), 0.0).otherwise(base) + F.coalesce("path", F.lit(0.0))).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,6 +126,40 @@ def test_language_model_is_a_distribution(spark):
     assert 0.9 < sum(10 ** r.score for r in rows) <= 1.0001
 
 
+def test_language_model_knows_every_ngram(spark):
+    """Scores equal those of a plain backoff model that keeps n-grams seen once, in a corpus where each is a tiny share."""
+    from math import isclose, log10
+
+    from pyspark.sql import functions as F
+
+    texts = [" ".join(words(seed, 40, vocabulary=60)) for seed in range(60)]
+    texts += [texts[0], " ".join(words(99, 30, vocabulary=70)), texts[1] + " new", texts[2], None]
+    learned = 61
+    runs = [[*(t or "").split(), ""] for t in texts]
+    seen = Counter(tuple(r[i:i + n]) for r in runs[:learned] for n in (1, 2, 3) for i in range(len(r) - n + 1))
+    followers = {}
+    for gram in seen:
+        followers.setdefault(gram[:-1], []).append(gram)
+    scale = sum(n for g, n in seen.items() if len(g) == 1) + 0.1 * (len(followers[()]) + 1)
+
+    def chance(gram):
+        history = gram[:-1]
+        if not history:
+            return (seen[gram] + 0.1) / scale
+        if gram in seen:
+            return (seen[gram] - 0.5) / seen[history]
+        if history not in followers:
+            return chance(gram[1:])
+        left = 0.5 * len(followers[history]) / seen[history]
+        return left / (1 - sum(chance(g[1:]) for g in followers[history])) * chance(gram[1:])
+
+    scored = lm_scoring.score_texts(frame(spark, texts), F.col("doc_id") < learned, least_share=0.01).collect()
+    assert len(scored) == len(texts)
+    for r in scored:
+        run = runs[r.doc_id]
+        assert isclose(r.score, sum(log10(chance(tuple(run[max(i - 2, 0):i + 1]))) for i in range(len(run))), rel_tol=1e-9)
+
+
 def test_language_model_base_counts(spark):
     from math import isclose, log10
 
