@@ -32,13 +32,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows without an id stay."""
-    groups = ngram_join.similar_groups(docs)
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near copies, one without an id only if no other has one.
+
+    A row is known by its id and a hash of its text, so unrelated texts that share an id both
+    stay. Rows that agree in both are one document.
+    """
+    docs_by_row = docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = ngram_join.similar_groups(docs_by_row, id_col="_row")
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).agg(F.count(F.lit(1)).alias("rows"))
+    kept = docs_by_row.join(first.select("_row"), "_row", "left_semi")
     if not first.where("rows > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null"))
+        kept = kept.dropDuplicates(["_row"])
+    return kept.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -70,6 +70,15 @@ def test_near_copies_match_all_pairs(spark):
     assert sorted(tuple(r) for r in rows) == [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root))]
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    one, other, third = (" ".join(words(seed, 60)) for seed in (1, 2, 3))
+    rows = [(1, one), (2, one + " more"), (2, other), (1, third), (None, other + " more"), (None, "no id " + third + " a"),
+            (None, "alone"), (None, "alone"), (3, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "a", "x") for i, t in rows], SCHEMA)
+    kept = Counter((r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())
+    assert kept == Counter([(1, one), (2, other), (1, third), (None, "alone"), (3, None), (4, None)])
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
