@@ -32,7 +32,6 @@ DISCOUNT = 0.5
 ADDED = 0.1
 #: The end of a text counts as a token; no word is empty, so the empty word stands for it.
 END = b""
-SHIFT = 20
 FLUSH = 1_000_000
 
 
