@@ -4,9 +4,9 @@ Every turn becomes an id of fixed width, so a conversation is one binary path, a
 conversations are one path with a list of their ids.
 
 1. At first all paths lie in one container, under the root. A container with more than ``LIMIT``
-   paths is burst: its head becomes a node of the trie, and its paths move on by one turn into
-   containers under the heads of the next level. Only what lies in such containers is looked at
-   again, so there are as many rounds as the deepest burst head has turns.
+   paths is burst at the first turn in which they differ, and each next turn is the head of a new
+   container. Only what lay in such containers is looked at again, so there are as many rounds
+   as full containers lie below each other.
 2. The remaining containers are dealt out by head, sorted, and swept: while paths pass in order,
    the open nodes are those of the last path, and a node is complete once a path leaves it.
 3. The nodes that were burst add up what the containers below them report.
@@ -17,6 +17,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -71,28 +73,33 @@ def _joined(rows: DataFrame, heads: DataFrame, count: int, how: str) -> DataFram
 
 def _containers(paths: DataFrame, limit: int) -> DataFrame:
     """``paths`` with the ``depth`` and the ``head`` of their container; ``ends`` holds if the head is burst and its own path."""
-    done, depth, rest = [], 0, paths
+    done, rest = [], paths.withColumn("depth", F.lit(0))
+    first, last = F.col("first"), F.col("last")
+    shared = F.size(F.filter(F.sequence(F.lit(0), F.floor(F.length("first") / WIDTH)), lambda i: _prefix(first, i) == _prefix(last, i))) - 1
     while True:
-        here = rest.withColumn("depth", F.lit(depth)).withColumn("head", _key(F.col("path"), F.lit(depth)))
-        full = saved(here.groupBy("head").agg(F.count(F.lit(1)).alias("paths")).where(F.col("paths") > limit))
+        here = rest.withColumn("head", _key(F.col("path"), F.col("depth")))
+        full = saved(
+            here.groupBy("head").agg(F.count(F.lit(1)).alias("paths"), F.min("path").alias("first"), F.max("path").alias("last"))
+            .where((F.col("paths") > limit) & (first != last)).select("head", shared.alias("shared")))
         count = full.count()
         if not count:
             return reduce(DataFrame.union, [*done, here.withColumn("ends", F.lit(False))])
-        marked = _joined(here, full, count, "left")
-        burst, over = F.col("paths").isNotNull(), F.length("path") == depth * WIDTH
-        done.append(marked.where(~burst | over).withColumn("ends", burst).drop("paths").select(*here.columns, "ends"))
-        rest = saved(marked.where(burst & ~over).select(paths.columns))
-        depth += 1
+        marked = _joined(here, full, count, "left").withColumn("depth", F.coalesce("shared", "depth"))
+        burst, over = F.col("shared").isNotNull(), F.length("path") == F.col("depth") * WIDTH
+        done.append(marked.where(~burst | over).select(*paths.columns, "depth", _key(F.col("path"), F.col("depth")).alias("head"),
+                                                       burst.alias("ends")))
+        rest = saved(marked.where(burst & ~over).select(*paths.columns, (F.col("depth") + 1).alias("depth")))
 
 
 class Node:
     """A prefix on the way from a container's head to the last path."""
 
-    __slots__ = ("depth", "parent", "conv_id", "n", "size", "children", "leaves", "saved", "ends")
+    __slots__ = ("depth", "parent", "conv_id", "n", "size", "children", "leaves", "saved", "ends", "path")
 
     def __init__(self, depth: int, parent: Node | None, size: int):
         self.depth, self.parent, self.size = depth, parent, size
         self.conv_id, self.n, self.children, self.leaves, self.saved, self.ends = None, 0, 0, 0, 0, None
+        self.path: bytes | None = None
 
     def add(self, conv_id: int, n: int) -> None:
         self.conv_id = conv_id if self.conv_id is None else min(self.conv_id, conv_id)
@@ -118,7 +125,7 @@ class Node:
 def sweep(depth: int, paths: Iterator[tuple[bytes, int, int, str]]) -> list[Node]:
     """The nodes of one container whose head has ``depth`` turns, the head first.
 
-    ``paths`` gives the path, the number of its conversations, their least id and all their
+    Only the head keeps its path. ``paths`` gives the path, the number of its conversations, their least id and all their
     ids as text, in order of the path; parts of one path follow in order of the ids.
     """
     nodes: list[Node] = []
@@ -132,6 +139,7 @@ def sweep(depth: int, paths: Iterator[tuple[bytes, int, int, str]]) -> list[Node
             size = int.from_bytes(path[at * WIDTH - 8:at * WIDTH]) if at else 0
             open_nodes.append(Node(at, open_nodes[-1] if open_nodes else None, size))
             nodes.append(open_nodes[-1])
+        nodes[0].path = path[:depth * WIDTH]
         open_nodes[-1].add(conv_id, n)
         open_nodes[-1].end(ids)
         last = path
@@ -145,30 +153,21 @@ def _swept(containers: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(NODE + ", top binary, ends boolean"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def nodes_of(head: tuple, rows: list[tuple]) -> list[tuple]:
-            _, depth, ends = head
-            return [(node.conv_id, node.depth, node.parent and node.parent.conv_id, node.n, node.children,
-                     0 if ends else node.leaves, 0 if ends else node.saved, node.ends and node.ends.hexdigest(),
-                     None if node.parent else rows[0][0][:depth * WIDTH], ends) for node in sweep(depth, iter(rows))]
-
-        def batch(found: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
-
-        head, rows, found = None, [], []
-        for part in batches:
-            columns = part.to_pydict()
-            for here, row in zip(zip(columns["head"], columns["depth"], columns["ends"]),
-                                 zip(columns["path"], columns["n"], columns["conv_id"], columns["ids"])):
-                if here != head and rows:
-                    found += nodes_of(head, rows)
-                    rows = []
-                    if len(found) > 10_000:
-                        yield batch(found)
-                        found = []
-                head = here
-                rows.append(row)
-        if rows:
-            yield batch(found + nodes_of(head, rows))
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        found = []
+        for (_, depth, ends), paths in groupby(rows, itemgetter(0, 1, 2)):
+            nodes = sweep(depth, map(itemgetter(3, 5, 6, 7), paths))
+            found += [(node.conv_id, node.depth, node.parent and node.parent.conv_id, node.n, node.children,
+                       0 if ends else node.leaves, 0 if ends else node.saved, node.ends and node.ends.hexdigest(),
+                       node.path, ends) for node in nodes]
+            if len(found) > 10_000:
+                yield batch_of(found)
+                found = []
+        if found:
+            yield batch_of(found)
+
+    def batch_of(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
     order = ["head", "depth", "ends", "path", "block"]
     return containers.select(*order, "n", "conv_id", "ids").repartition("head").sortWithinPartitions(*order).mapInArrow(
@@ -191,7 +190,7 @@ def _burst_heads(tops: DataFrame) -> DataFrame:
         F.sum("own").alias("own_saved"), F.count_if(F.col("at") == F.col("depth") - 1).alias("heads"))
     return heads.join(sums, "head").select(
         "head", F.when(F.col("depth") > 0, _key(F.col("path"), F.col("depth") - 1)).alias("above"), "conv_id", "depth",
-        "n_convs", (F.col("tops") + F.col("heads")).alias("n_children"), F.greatest("n_leaves", F.lit(1)).alias("n_leaves"),
+        "n_convs", (F.col("tops") + F.col("heads")).alias("n_children"), "n_leaves",
         (F.col("saved") + F.col("own_saved")).alias("saved_tokens"), "ends_sha256")
 
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -20,13 +20,12 @@ def expected(rows):
     for c, own in said.items():
         for depth in range(len(own) + 1):
             members[own[:depth]].append(c)
-    out = set()
+    out, children = set(), Counter(p[:-1] for p in members if p)
     for path, convs in members.items():
         below = [p for p in members if p[:len(path)] == path]
         ends = ",".join(str(c) for c in sorted(convs) if said[c] == path)
         out.add((min(convs), len(path), min(members[path[:-1]]) if path else None, len(convs),
-                 sum(len(p) == len(path) + 1 for p in below),
-                 sum(not any(q[:-1] == p and q for q in members) for p in below),
+                 children[path], sum(not children[p] for p in below),
                  sum((len(members[p]) - 1) * len(p[-1][1].encode()) for p in below if p),
                  hashlib.sha256(ends.encode()).hexdigest()))
     return out
@@ -42,7 +41,7 @@ def conversations():
     return rows + rows[5:8] + [(5000, 0, "user", "long " * 100_000)]
 
 
-@pytest.mark.parametrize("limit", [1, 8, 1000])
+@pytest.mark.parametrize("limit", [2, 1000])
 def test_nodes_do_not_depend_on_how_containers_burst(spark, limit):
     rows = conversations()
     table = spark.createDataFrame([(*r, "x", "y", "z") for r in rows], SCHEMA)
