@@ -7,7 +7,7 @@ the group between them; how joins are nested does not matter. Long texts are the
 chunks that any task can take, and their fragments are joined in a tree.
 
 Neither tokenizer has tokens that reach across a single space between two other characters, except
-with the space in front. Texts are cut there, and each different word is tokenized once per task.
+with the space in front, so chunks that are cut there keep the tokens of the whole text.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import hashlib
 import os
 import pickle
 import re
+from base64 import b64decode
 from dataclasses import dataclass
 from functools import cache, reduce
 
@@ -27,13 +28,13 @@ from pyspark.sql import functions as F
 from candyflow.llm.texts import saved, table, text_function
 from candyflow.session import work_folder
 
-BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+#: The pattern that belongs to the byte-level vocabulary: texts are split by it before bytes are merged.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts above this number of characters are cut into chunks of about this size.
 CHUNK = 1 << 16
 #: Fragments joined by one task in one step.
 FAN_IN = 16
-#: Words that a task remembers, and characters of the longest of them.
-REMEMBERED, LONGEST = 300_000, 64
 #: Counts of up to this many pairs of ids are sent to every task, about 200 MB; more are joined by shuffling.
 MOST_SENT = 4_000_000
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
@@ -41,58 +42,41 @@ ALIGNED = ("n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha2
            "pairs array<bigint>, times array<bigint>")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The characters by which byte-level vocabularies write bytes: printable ones as they are, others from U+0100 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+def spelt(tokens: pa.Array, ids: np.ndarray) -> bytes:
+    """The bytes of ``tokens`` number ``ids``, one after the other."""
+    taken = tokens.take(pa.array(ids))
+    size = int(np.frombuffer(taken.buffers()[1], np.int32, len(ids) + 1)[-1])
+    return taken.buffers()[2].slice(0, size).to_pybytes() if size else b""
 
 
 class Tokenizers:
-    """Both tokenizers, the bytes of their tokens, and the tokens of words met before."""
+    """Both tokenizers and the bytes of their tokens."""
 
     def __init__(self, folder: str):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_file(os.path.join(folder, BYTE_LEVEL_FILE)), SentencePieceProcessor(
-            model_file=os.path.join(folder, PIECE_FILE))
-        self.a.encode_special_tokens = True
-        alphabet, special = byte_alphabet(), self.a.get_added_tokens_decoder()
-        names = {i: word for word, i in self.a.get_vocab().items()}
-        self.a_bytes = [b"" if i in special else bytes(alphabet[c] for c in names[i]) for i in range(len(names))]
+
+        with open(os.path.join(folder, BYTE_LEVEL_FILE), "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.a = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=os.path.join(folder, PIECE_FILE))
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(pieces)]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        self.a_bytes = pa.array(sorted(ranks, key=ranks.get), pa.binary())
+        self.b_bytes = pa.array([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                                 for i, p in enumerate(pieces)], pa.binary())
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens.to_pylist()]) for tokens in (self.a_bytes, self.b_bytes))
         # Ids as text, each followed by what separates it from the next one: within its side, or at the side's end.
-        self.names = [f"{i}{end}".encode() for ends, n in ((",|", len(names)), (",;", len(pieces))) for i in range(n) for end in ends]
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def learn(self, words: list[str]) -> None:
-        """Remembers the ids of each word by both tokenizers, or None if its tokens do not spell it."""
-        ours = self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, ours, self.b.encode(words, num_threads=1)):
-            spelt, a = b" " + word.encode(), a.ids
-            right = b"".join(map(self.a_bytes.__getitem__, a)) == spelt == b"".join(map(self.b_bytes.__getitem__, b))
-            self.words[word] = (np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()) if right else None
+        names = [f"{i}{end}".encode() for ends, n in ((",|", len(ranks)), (",;", len(pieces))) for i in range(n) for end in ends]
+        self.names = pa.array(names, pa.binary())
 
     def encode(self, text: str) -> Run | None:
         """The tokens of ``text`` with a space in front; None for an empty text or if its tokens do not spell it."""
         if not text:
             return None
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        words = WORD_START.split(text)
-        new = list(set(words) - self.words.keys())
-        self.learn(new)
-        ids = [self.words[w] for w in words]
-        for word in new:
-            if len(word) > LONGEST:
-                del self.words[word]
-        if None in ids:
+        a = np.array(self.a.encode_ordinary(" " + text), np.int64)
+        b = np.array(self.b.encode(text, num_threads=1), np.int64)
+        if not spelt(self.a_bytes, a) == (" " + text).encode() == spelt(self.b_bytes, b):
             return None
-        a, b = (np.frombuffer(b"".join(side), np.int32) for side in zip(*ids))
         return Run(a, np.cumsum(self.a_sizes[a]), b, np.cumsum(self.b_sizes[b]))
 
 
@@ -146,15 +130,14 @@ def closed(run: Run, tokenizers: Tokenizers) -> Groups:
     over_a, over_b = np.searchsorted(run.b_ends, run.a_ends), np.searchsorted(run.a_ends, run.b_ends)
     last_a, last_b = run.b_ends[over_a] == run.a_ends, run.a_ends[over_b] == run.b_ends
     # Every offset at which some token ends lies in one link, that of the tokens that hold the byte before it.
-    a, b = run.a.astype(np.int64), run.b.astype(np.int64)
+    a, b = run.a, run.b
     pairs = np.concatenate([(a << 32) + b[over_a], ((a[over_b] << 32) + b)[~last_b]])
     starts_a, starts_b = (np.concatenate([[0], np.flatnonzero(last) + 1]) for last in (last_a, last_b))
     group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
     order = np.empty(len(a) + len(b), np.int64)
     order[np.arange(len(a)) + starts_b[group_a]] = a * 2 + last_a
     order[np.arange(len(b)) + starts_a[group_b + 1]] = (b + len(tokenizers.a_bytes)) * 2 + last_b
-    text = b"".join(map(tokenizers.names.__getitem__, order.tolist()))
-    return Groups(text, int(last_a.sum()), len(a), len(b), pairs)
+    return Groups(spelt(tokenizers.names, order), int(last_a.sum()), len(a), len(b), pairs)
 
 
 @dataclass

@@ -27,14 +27,15 @@ def spans(ids, tokens):
 
 def expected(texts):
     own = alignment.Tokenizers(TOKENIZERS)
-    ours = Tokenizer.from_file(os.path.join(TOKENIZERS, alignment.BYTE_LEVEL_FILE))
+    a_bytes, b_bytes = own.a_bytes.to_pylist(), own.b_bytes.to_pylist()
+    ours = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
     ours.encode_special_tokens = True
     pieces = SentencePieceProcessor(model_file=os.path.join(TOKENIZERS, alignment.PIECE_FILE))
     rows, links = {}, {}
     for key, text in texts:
-        a = spans(ours.encode(" " + (text or ""), add_special_tokens=False).ids if text else [], own.a_bytes)
-        b = spans(pieces.encode(text or ""), own.b_bytes)
-        spelt = b"".join(own.b_bytes[i] for i, _, _ in b)
+        a = spans(ours.encode(" " + (text or ""), add_special_tokens=False).ids if text else [], a_bytes)
+        b = spans(pieces.encode(text or ""), b_bytes)
+        spelt = b"".join(b_bytes[i] for i, _, _ in b)
         if not text or spelt != (" " + text).encode():
             rows[key], links[key] = (0, 0, 0, ""), []
             continue
