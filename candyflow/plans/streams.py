@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from candyflow.functions import json_codec as J
 from candyflow.operators import filters, lookup, messages
-from candyflow.schema import COLORS, CRUSH_COLUMNS
+from candyflow.schema import COLORS, CRUSH_COLUMNS, FLUSH_RESULT
 from candyflow.session import work_folder
 from candyflow.sources import synthetic, tables
 from candyflow.streaming import aggregations as A
-from candyflow.streaming import flush, sinks, sources
+from candyflow.streaming import arrivals, sinks, sources
 from candyflow.streaming import transforms as T
 
 log = logging.getLogger(__name__)
 
+WINDOW_COLUMNS = ["window_start", "window_end", "city", "n"]
 DECODED_COLUMNS = ["kafka_partition", "kafka_offset", *J.DECODED_FIELDS]
 
 
@@ -121,26 +122,6 @@ def build_city_windows(events: DataFrame, homes: DataFrame, watermark: str | Non
     return A.tumbling_count(enriched, "city", "30 seconds")
 
 
-def build_time_flush(events: DataFrame, homes: DataFrame, period_ms: int = 30_000) -> DataFrame:
-    """Per home city, periods flushed once the watermark passes their start by ``period_ms``.
-
-    The watermark is set on the arriving events; the lookup keeps every row, and the flush
-    ignores rows without a city.
-    """
-    enriched = lookup.with_home_city(events.withWatermark("ts", "30 seconds"), lookup.pinned(homes))
-    return flush.flush_periods(enriched, "city", True, period_ms=period_ms)
-
-
-def build_count_flush(events: DataFrame, threshold: int = 1000) -> DataFrame:
-    """Per stored colour, periods flushed once their total exceeds ``threshold``.
-
-    Rows without a player or colour are ignored by the flush, after the watermark has seen
-    them.
-    """
-    colored = events.withWatermark("ts", "30 seconds").withColumn("color", F.col("candy.color"))
-    return flush.flush_periods(colored, "color", False, threshold=threshold)
-
-
 def build_published_values(events: DataFrame, homes: DataFrame, colors=COLORS) -> DataFrame:
     """JSON message values of the crushes of ``colors``, with the player's home city."""
     kept = filters.filter_candy(events, colors, filters.ANY)
@@ -255,6 +236,40 @@ def stream_tumbling_count(spark: SparkSession, folder: str, mode: str = "update"
     return run_latest(spark, windows, "city-tumbling", ["window_start", "city"], mode)
 
 
+def _arrivals_with_city(spark: SparkSession, folder: str) -> DataFrame:
+    events = sources.table_stream(spark, folder, "crush_log")
+    return lookup.with_home_city(events, lookup.pinned(tables.home_cities(spark, folder)))
+
+
+def stream_watermarked_count(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Crush count per 30-second window and home city, each given out once the watermark has closed it."""
+    base = run_folder or work_folder(spark, "watermarked")
+    sinks.finish(arrivals.start_window_counts(_arrivals_with_city(spark, folder), "city", base))
+    return sinks.read_all_epochs(spark, f"{base}/out", WINDOW_COLUMNS)
+
+
+def stream_watermarked_count_update(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """The latest count of every 30-second window and home city behind the watermark, open windows included."""
+    base = run_folder or work_folder(spark, "watermarked-update")
+    sinks.finish(arrivals.start_window_counts(_arrivals_with_city(spark, folder), "city", base, "update"))
+    return sinks.read_latest(spark, f"{base}/out", ["window_start", "city"], WINDOW_COLUMNS)
+
+
+def stream_time_flush(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """Per home city, counts per player, given out once the watermark is over 30 seconds past a period's start."""
+    base = run_folder or work_folder(spark, "time-flush")
+    sinks.finish(arrivals.start_flush(_arrivals_with_city(spark, folder), "city", base, period_s=30))
+    return sinks.read_all_epochs(spark, f"{base}/out", FLUSH_RESULT.names)
+
+
+def stream_count_flush(spark: SparkSession, folder: str, threshold: int = 1000, run_folder: str | None = None) -> DataFrame:
+    """Per candy colour, counts per player, given out once a period holds more than ``threshold`` crushes."""
+    base = run_folder or work_folder(spark, "count-flush")
+    events = sources.table_stream(spark, folder, "crush_log").withColumn("color", F.col("candy.color"))
+    sinks.finish(arrivals.start_flush(events, "color", base, threshold=threshold))
+    return sinks.read_all_epochs(spark, f"{base}/out", FLUSH_RESULT.names)
+
+
 def stream_archive_crush_log(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
     """Arriving crush files landed in a Parquet table, each row exactly once.
 
