@@ -240,7 +240,9 @@ def sample_places(docs: DataFrame, text_col: str = "text") -> list[tuple[str, li
         return ([text[s:e] for s, e in places(text)[:20] if e - s < 300],)
 
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("@|[0-9][0-9 ().-]{5,}[0-9]"))
-    chosen = texts.orderBy(F.xxhash64("text")).limit(TEXTS)
+    # Hashes are chosen first, so that only chosen texts are read in full and repeated ones count once.
+    hashes = texts.select(F.xxhash64("text").alias("hash")).distinct().orderBy("hash").limit(TEXTS)
+    chosen = texts.where(F.xxhash64("text") <= (hashes.agg(F.max("hash")).first()[0] or 0))
     look = text_function("places array<string>", lambda look=look: look)
     rows = chosen.select(F.explode(look(F.col("text"))["places"]).alias("place")).distinct().orderBy(F.xxhash64("place")).limit(PLACES)
     examples = []
