@@ -185,6 +185,34 @@ def warn_single_color(batch: DataFrame, epoch: int) -> None:
         log.warning("all decoded crush records up to batch %s carry a single colour", epoch)
 
 
+# Consumers of the crush topic. ``records`` is ``sources.kafka_records`` of a broker, or any other
+# stream of broker records. Started again with the same ``run_folder``, each goes on where it stopped.
+
+
+def consume_messages(spark: SparkSession, records: DataFrame, run_folder: str | None = None) -> DataFrame:
+    """Every record decoded into a crush with city, one row per record."""
+    return run_append(spark, build_decoded(records), "topic-source", run_folder=run_folder)
+
+
+def consume_color_counts(spark: SparkSession, records: DataFrame, run_folder: str | None = None) -> DataFrame:
+    """Decoded records per colour so far; warns when all carry a single colour."""
+    return run_latest(spark, build_color_counts(records), "topic-colors", ["color"], "complete", on_batch=warn_single_color,
+                      run_folder=run_folder)
+
+
+def consume_into_archive(spark: SparkSession, records: DataFrame, run_folder: str | None = None) -> DataFrame:
+    """Decodable records landed in ``archive`` of the run folder, all others but tombstones in ``quarantine``."""
+    base = run_folder or work_folder(spark, "topic-archive")
+    sinks.finish(start_message_archive(records, f"{base}/archive", f"{base}/quarantine", f"{base}/checkpoint"))
+    return sinks.read_all_epochs(spark, f"{base}/archive", DECODED_COLUMNS)
+
+
+def consume_city_windows(spark: SparkSession, records: DataFrame, run_folder: str | None = None) -> DataFrame:
+    """Decoded records per 30-second window and city, once the watermark has closed the window."""
+    settings = {**state_partitions(1), **CURRENT_WATERMARK_RULE}
+    return run_append(spark, build_message_windows(records), "topic-windows", settings=settings, run_folder=run_folder)
+
+
 # Jobs of (spark, folder) ------------------------------------------------------------------
 
 
@@ -285,14 +313,16 @@ def kafka_crush_producer(
 ) -> DataFrame:
     """Publishes the chosen colours' crushes, with home city, as keyless JSON messages.
 
-    With ``bootstrap_servers`` the messages go to the broker topic; otherwise they are
-    landed as a Parquet folder of message values, and the published values are returned.
-    Started again with the same ``run_folder``, only new crushes are published.
+    The values are stored in the run folder and returned. With ``bootstrap_servers``, a second
+    stream then sends what was stored to the broker topic, so a message that was stored is
+    always sent, and only an unfinished micro-batch may be sent again. Started again with the
+    same ``run_folder``, only new crushes are published.
     """
+    base = run_folder or work_folder(spark, "producer")
     events = sources.table_stream(spark, folder, "crush_log")
     values = build_published_values(events, tables.home_cities(spark, folder), colors)
+    published = run_append(spark, values, "producer", run_folder=base)
     if bootstrap_servers:
-        _, ck = _paths(spark, "producer", run_folder)
-        sinks.finish(sinks.kafka(values, bootstrap_servers, topic, ck, options, available_now=True))
-        return spark.createDataFrame([], "value string")
-    return run_append(spark, values, "producer", run_folder=run_folder)
+        stored = sources.file_stream(spark, f"{base}/out", values.schema)
+        sinks.finish(sinks.kafka(stored, bootstrap_servers, topic, f"{base}/sent", options, available_now=True))
+    return published

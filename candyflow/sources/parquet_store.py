@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candyflow.schema import CRUSH_LOG
+from candyflow.sources.synthetic import dense_index
 
 SAVE_MODES = ("error", "errorifexists", "append", "overwrite", "ignore")
 
@@ -27,14 +28,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:
 
 
 def write_parquet_files(df: DataFrame, path: str, files: int = 1, mode: str = "error") -> None:
-    """Writes ``df`` into exactly ``files`` Parquet data files (when it has that many rows).
+    """Writes ``df`` into exactly ``files`` Parquet data files, or one per row if it has fewer rows.
 
-    A round-robin repartition spreads rows evenly over ``files`` write tasks; adaptive
-    execution leaves an explicit partition count alone.
+    Rows are numbered and dealt out by their number, so no file stays empty; an even spread by
+    chance could leave some out when ``files`` is close to the number of rows. An empty table
+    makes one file without rows.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    write_parquet(df.repartition(files), path, mode)
+    if files > 1:
+        numbered = dense_index(df.withColumn("_order", F.xxhash64(*df.columns)), "_order", "_number")
+        df = numbered.repartitionById(files, F.pmod("_number", F.lit(files)).cast("int")).select(df.columns)
+    else:
+        df = df.repartition(1)
+    write_parquet(df, path, mode)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType = CRUSH_LOG) -> DataFrame:

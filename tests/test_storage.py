@@ -1,5 +1,6 @@
 """Parquet storage: save modes, file counts, typed reads, pushed conditions, round trips."""
 
+import glob
 import os
 
 import pytest
@@ -98,3 +99,12 @@ def test_materialize_keeps_the_table_cached(spark, events):
 def test_storage_job_matches_result_sql(spark, name, copy):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], copy)
     assert_same(getattr(storage, name)(spark, folder), duck(folder), plans.sql_text(name))
+
+
+@pytest.mark.parametrize("files", [2, 7, 12, 15])
+def test_every_file_gets_rows_up_to_the_row_count(spark, tmp_path, files):
+    rows = spark.range(12).withColumn("same", F.lit("x"))
+    target = str(tmp_path / "files")
+    P.write_parquet_files(rows, target, files)
+    assert len(glob.glob(f"{target}/*.parquet")) == P.data_file_count(spark, target) == min(files, 12)
+    assert P.same_rows(rows, spark.read.parquet(target))

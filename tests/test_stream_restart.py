@@ -73,3 +73,25 @@ def test_message_archive_splits_and_resumes(spark, tmp_path):
     kept = sorted(r["kafka_offset"] for r in spark.read.parquet(archive).collect())
     bad = sorted(r["kafka_offset"] for r in spark.read.parquet(quarantine).collect())
     assert (kept, bad) == ([0, 3], [1])
+
+
+def test_producer_sends_what_it_stored_and_resumes(spark, tmp_path, monkeypatch):
+    # Stands in for a broker: what would go to the topic lands in a folder.
+    def sent(values, servers, topic, checkpoint, options=None, available_now=False):
+        return sinks.append_parquet(values, str(tmp_path / "topic"), checkpoint)
+
+    monkeypatch.setattr(sinks, "kafka", sent)
+    folder = tmp_path / "game"
+    spark.createDataFrame([("p1", "Cluj")], "user string, city string").write.parquet(str(folder / "home_cities.parquet"))
+    for batch, total in ((0, 4), (1, 8)):
+        spark.createDataFrame(rows_for(batch, 4), SCHEMA).write.mode("append").parquet(str(folder / "crush_log.parquet"))
+        published = streams.kafka_crush_producer(spark, str(folder), bootstrap_servers="broker:9092", run_folder=str(tmp_path / "run"))
+        values = sorted(r.value for r in published.collect())
+        assert len(values) == total
+        assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "topic")).collect()) == values
+
+
+def test_crush_archive_resumes_in_its_run_folder(spark, tmp_path):
+    for batch, total in ((0, 4), (1, 8)):
+        spark.createDataFrame(rows_for(batch, 4), SCHEMA).write.mode("append").parquet(str(tmp_path / "crush_log.parquet"))
+        assert streams.stream_archive_crush_log(spark, str(tmp_path), str(tmp_path / "run")).count() == total
