@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candyflow.functions import candy as C
 from candyflow.functions import json_codec
-from candyflow.operators import counts, filters, lookup, messages, quality, reports, sketches
+from candyflow.operators import activity, cleaning, counts, filters, lookup, messages, quality, reports, sketches
 from candyflow.sources import tables
 
 DEFAULT_CITY = "Velmora"
@@ -204,3 +204,17 @@ def message_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_json(spark: SparkSession, folder: str) -> DataFrame:
     return json_codec.encode_crush(tables.spread(_events(spark, folder)))
+
+
+def standard_city_names(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.standard_city_names(_homes(spark, folder))
+
+
+def player_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.player_retention(_events(spark, folder))
+
+
+def peak_concurrent_players(spark: SparkSession, folder: str, gap_s: int = 1800) -> DataFrame:
+    """Per hour, the most players whose sessions overlap at one moment."""
+    sessions = activity.joined_sessions(activity.short_sessions(_events(spark, folder), gap_s), gap_s)
+    return activity.peak_concurrent_players(sessions)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candyflow.operators import filters
+from candyflow.operators import cleaning, filters
 from candyflow.session import work_folder
 from candyflow.sources import parquet_store as P
 from candyflow.sources import tables
@@ -79,3 +79,18 @@ def materialize_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Caches the events, forces them, and reports rows and partitions of the cached table."""
     _, rows, parts = P.materialize(_events(spark, folder))
     return spark.createDataFrame([(rows, parts)], "rows bigint, partitions int")
+
+
+def clean_crush_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stores one row per crush, standardised and divided by day, and returns those that are usable.
+
+    Usable crushes lie under ``rejected=false`` of the new folder ``target``, all others with their
+    reason under ``rejected=true``. One write makes both, so they appear together or not at all.
+    """
+    target = target or work_folder(spark, "clean-crushes")
+    rows = cleaning.clean_crushes(_events(spark, folder), tables.home_cities(spark, folder))
+    rows = rows.withColumn("rejected", F.col("reason").isNotNull())
+    # Adaptive execution evens out the days, so that few files are written and none is huge.
+    rows.hint("rebalance", "rejected", "day").write.partitionBy("rejected", "day").parquet(target)
+    stored = spark.read.schema(rows.schema).parquet(target)
+    return stored.where(~F.col("rejected")).select(*cleaning.CLEAN_COLUMNS)

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candyflow.functions import json_codec as J
-from candyflow.operators import filters, lookup, messages
+from candyflow.operators import activity, filters, lookup, messages
 from candyflow.schema import COLORS, CRUSH_COLUMNS, FLUSH_RESULT
 from candyflow.session import work_folder
 from candyflow.sources import synthetic, tables
 from candyflow.streaming import aggregations as A
-from candyflow.streaming import arrivals, sinks, sources
+from candyflow.streaming import arrivals, keyed, sinks, sources
 from candyflow.streaming import transforms as T
 
 log = logging.getLogger(__name__)
@@ -298,6 +298,20 @@ def stream_count_flush(spark: SparkSession, folder: str, threshold: int = 1000,
     return sinks.read_all_epochs(spark, f"{base}/out", FLUSH_RESULT.names)
 
 
+def stream_player_profiles(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    """The stored profile of every player after all crushes that have arrived, each counted once."""
+    base = run_folder or work_folder(spark, "profiles")
+    sinks.finish(keyed.start_profiles(sources.table_stream(spark, folder, "crush_log"), base))
+    return keyed.latest(spark, base, "profiles")
+
+
+def stream_session_activity(spark: SparkSession, folder: str, gap_s: int = 1800, run_folder: str | None = None) -> DataFrame:
+    """Every player's sessions after all crushes that have arrived, in whatever order."""
+    base = run_folder or work_folder(spark, "sessions")
+    sinks.finish(keyed.start_sessions(sources.table_stream(spark, folder, "crush_log"), base, gap_s))
+    return activity.session_report(keyed.latest(spark, base, "sessions"))
+
+
 def stream_archive_crush_log(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
     """Arriving crush files landed in a Parquet table, each row exactly once.
 

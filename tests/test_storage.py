@@ -108,3 +108,13 @@ def test_every_file_gets_rows_up_to_the_row_count(spark, tmp_path, files):
     P.write_parquet_files(rows, target, files)
     assert len(glob.glob(f"{target}/*.parquet")) == P.data_file_count(spark, target) == min(files, 12)
     assert P.same_rows(rows, spark.read.parquet(target))
+
+
+def test_clean_and_rejected_crushes_hold_every_id_once(spark, events, tmp_path):
+    target = str(tmp_path / "clean")
+    clean = storage.clean_crush_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), target)
+    stored = spark.read.parquet(target)
+    rejected = stored.where("rejected = 'true'")
+    assert rejected.count() and rejected.where("reason is null").count() == 0
+    assert clean.count() + rejected.count() == stored.select("event_id").distinct().count() == events.select("event_id").distinct().count()
+    assert any(name.startswith("day=") for name in os.listdir(f"{target}/rejected=false"))
