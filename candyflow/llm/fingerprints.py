@@ -6,8 +6,10 @@ depend only on the run and the slot, and the run with the least value is the slo
 Two texts agree in a slot with a probability equal to their generalised Jaccard similarity:
 the sum of the smaller weights over the sum of the larger ones.
 
-Everything is a column expression. The variates come from bits of one hash: eight bits each pick
-a quantile of the gamma distribution, twenty give the uniform offset.
+Everything is a column expression. The variates come from bits of one hash: sixteen bits each pick
+a quantile of the gamma distribution, sixteen give the uniform offset. The more runs a text has, the
+further out in a tail lies the one that is sampled, so the outermost of 256 quantiles is divided into
+256 again. That serves texts of up to about 100,000 different runs; beyond, likenesses come out low.
 """
 
 from __future__ import annotations
@@ -57,6 +59,13 @@ def _weighted_runs(texts: DataFrame, keep: list[str], text_col: str, size: int)
         "log_weight", F.coalesce("log_weight", F.lit(0.0)))
 
 
+def _quantile(values: Column, bits: Column) -> Column:
+    """The value at the quantile that 16 ``bits`` pick; 256 finer ones follow and replace the first."""
+    first = F.shiftright(bits, 8).bitwiseAND(QUANTILES - 1).cast("int")
+    finer = bits.bitwiseAND(QUANTILES - 1).cast("int") + QUANTILES
+    return F.get(values, F.when(first == 0, finer).otherwise(first))
+
+
 def _constants(values: list[float]) -> Column:
     """An array that the optimizer folds into one literal, which keeps the expression tree small."""
     return F.split(F.lit(" ".join(f"{v:.6f}" for v in values)), " ").cast("array<double>")
@@ -65,12 +74,11 @@ def _constants(values: list[float]) -> Column:
 def _sample(slot: int, steps: Column, logs: Column) -> Column:
     """Least for the run that ``slot`` samples; the low 16 bits name that run and its weight level."""
     bits = F.xxhash64("run", F.lit(slot))
-    step = F.get(steps, bits.bitwiseAND(QUANTILES - 1).cast("int"))
-    height = F.get(logs, F.shiftright(bits, 10).bitwiseAND(QUANTILES - 1).cast("int"))
-    offset = F.shiftright(bits, 20).bitwiseAND((1 << 20) - 1) / F.lit(float(1 << 20))
+    step, height = _quantile(steps, bits), _quantile(logs, F.shiftright(bits, 16))
+    offset = F.shiftright(bits, 32).bitwiseAND(0xFFFF) / F.lit(65536.0)
     level = F.floor(F.col("log_weight") / step + offset)
     value = height - step * (level - offset + 1)
-    name = F.shiftright(bits, 44).bitwiseXOR(level * 40503).bitwiseAND(0xFFFF)
+    name = F.shiftright(bits, 48).bitwiseXOR(level * 40503).bitwiseAND(0xFFFF)
     return ((value + 1000) * float(1 << 32)).cast("bigint") * 65536 + name
 
 
@@ -83,8 +91,9 @@ def fingerprint(
     joint text runs. A text of fewer than ``size`` words is one run. Texts without words (null,
     empty, blank) share one fingerprint. Other columns are not read.
     """
-    shares = [(i + 0.5) / QUANTILES for i in range(QUANTILES)]
-    steps = _constants([gamma_quantile(s) for s in shares])
+    shares = [(i + 0.5) / n for n in (QUANTILES, QUANTILES ** 2) for i in range(QUANTILES)]
+    # Long steps and small heights are sampled.
+    steps = _constants([gamma_quantile(1 - s) for s in shares])
     logs = _constants([log(gamma_quantile(s)) for s in shares])
     samples = [F.min(_sample(k, steps, logs)).alias(f"_slot{k}") for k in range(slots)]
     digits = [F.lpad(F.hex(F.col(f"_slot{k}").bitwiseAND(0xFFFF)), 4, "0") for k in range(slots)]
