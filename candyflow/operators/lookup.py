@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 1_000_000
 DEFAULT_MAX_BYTES = 128 * 1024 * 1024
 
+# A dimension that is too large to broadcast to a stream is kept in this many copies, told apart by
+# a column, so that the events of one player are spread over as many tasks.
+SALTS, SALT = 16, "_salt"
+
 
 def fits_broadcast(
     dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_bytes: int = DEFAULT_MAX_BYTES
@@ -48,9 +52,15 @@ def with_home_city(
 ) -> DataFrame:
     """All event columns plus the home city of the byte-equal user; null when unknown.
 
-    A left join keeps every event row (repeats included); null users never match.
+    A left join keeps every event row (repeats included); null users never match. With copies of
+    the dimension from ``pinned``, every event meets one of them, chosen by a hash of the event.
     """
-    dim = homes.select(F.col("user").alias("_home_user"), F.col("city").alias(city_col))
+    dim = homes.select(F.col("user").alias("_home_user"), F.col("city").alias(city_col), *([SALT] if SALT in homes.columns else []))
+    if SALT in homes.columns:
+        salt = F.pmod(F.xxhash64(*events.columns), F.lit(SALTS)).cast("int")
+        salted = events.withColumn("_event_salt", salt)
+        met = (salted["user"] == dim["_home_user"]) & (salted["_event_salt"] == dim[SALT])
+        return salted.join(dim, met, "left").drop("_home_user", SALT, "_event_salt")
     dim = sized(dim, broadcast)
     return events.join(dim, events["user"] == dim["_home_user"], "left").drop("_home_user")
 
@@ -76,9 +86,14 @@ def pinned(dim: DataFrame, key: str = "user", broadcast: bool | None = None) ->
 
     A streaming query plans its static side again in every micro-batch; with the dimension
     cached, each batch joins the cached rows instead of re-reading the table's files. A
-    dimension too large to broadcast is cached hash-partitioned on ``key``, so each
-    micro-batch shuffles only its own rows to meet it, never the dimension.
+    dimension too large to broadcast is cached in ``SALTS`` copies, partitioned by ``key`` and
+    copy: each micro-batch shuffles only its own rows, and those of a very active player, or
+    without a player, go to many tasks. Streams need this, as adaptive execution does not split
+    their partitions. Such a table serves ``with_home_city`` only.
     """
     if broadcast is None:
         broadcast = fits_broadcast(dim)
-    return dim.cache() if broadcast else dim.repartition(key).cache()
+    if broadcast:
+        return dim.cache()
+    copies = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    return dim.withColumn(SALT, copies).repartition(key, SALT).cache()

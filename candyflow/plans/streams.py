@@ -108,10 +108,9 @@ def build_red_crushes_with_city(
     ticks: DataFrame, homes: DataFrame, color: str = "RED", seed: int = 42
 ) -> DataFrame:
     """Synthetic crushes of ``color`` from rate ticks, with each player's home city."""
-    homes = lookup.pinned(homes)
     players, n_players = synthetic.indexed_values(homes, "user")
     crushes = T.expand_ticks(ticks, players, n_players, seed).where(F.col("color") == F.lit(color))
-    return lookup.with_home_city(crushes, homes)
+    return lookup.with_home_city(crushes, lookup.pinned(homes))
 
 
 def build_city_windows(events: DataFrame, homes: DataFrame, watermark: str | None = "30 seconds") -> DataFrame:

@@ -77,3 +77,19 @@ def test_stream_lookup_without_broadcast_matches_the_batch_lookup(spark):
     streamed = streams.run_append(spark, lookup.with_home_city(events, homes, broadcast=False), "lookup-shuffle")
     batch = lookup.with_home_city(tables.crush_log(spark, folder), tables.home_cities(spark, folder))
     assert P.same_rows(streamed.select(*batch.columns), batch)
+
+
+@pytest.mark.parametrize("user, city", [("hot", "Cluj"), (None, None), ("guest", None)])
+def test_a_large_dimension_spreads_one_players_events(spark, user, city):
+    events = spark.range(4_000).select(F.col("id").alias("event_id"), F.lit(user).cast("string").alias("user"))
+    homes = spark.createDataFrame([("hot", "Cluj"), ("cold", "Passau")], "user string, city string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stateful stream
+    try:
+        joined = lookup.with_home_city(events, lookup.pinned(homes, broadcast=False))
+        assert joined.columns == ["event_id", "user", "city"]
+        tasks = joined.groupBy("city", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert {r.city for r in tasks} == {city} and sum(r["count"] for r in tasks) == 4_000
+    assert max(r["count"] for r in tasks) <= 2_000
