@@ -1,219 +1,222 @@
-"""Scores texts with an n-gram language model, a weighted backoff automaton kept as a table.
+"""Scores texts with an n-gram language model, a weighted backoff automaton.
 
 A state is a history of words that the corpus holds, and every n-gram of the corpus is an arc
 from its history, also one that occurs once. A word without an arc takes the state's failure
 arc, which costs the state's backoff weight, to the next shorter history, and in the end to
-single words. The arcs grow with the corpus, so they stay distributed and are joined to the
-n-grams of the texts. For that, each arc holds what it adds to the path that fails all the way
-to single words; the sum over all n-grams of a text is then the weight of its path.
-
-Single words that make up at least ``LEAST_SHARE`` of the corpus are sent to every task, at
-most ``1 / LEAST_SHARE`` of them; the counts of all others are joined to the texts.
+single words. Each text is read once from left to right; the traversal carries its state and
+adds up log probabilities.
+
+The automaton grows with the corpus, so no task holds all of it. Texts are read into chunks of
+about ``CHUNK_TOKENS`` tokens. A chunk sends each n-gram it holds once, with how often it
+learned it, to the range of hashes that counts it, gets the count over the whole corpus back, and
+builds the part of the automaton that its own texts can reach. Smoothing needs the counts of
+n-grams alone, never all arcs of one history, so no frequent word or phrase gathers in a task.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from math import log10
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candyflow.llm.quality import in_fold
-from candyflow.llm.texts import WordHashes, binary_list, saved, table, text_function
+from candyflow.llm.texts import binary_list, saved, table
 
-LEAST_SHARE = 2e-6
 ORDER = 3
-DISCOUNT = 0.5
+#: Occurrences that the next shorter history counts for, beside those of a history itself.
+PRIOR = 2.0
 ADDED = 0.1
 #: The end of a text counts as a token; no word is empty, so the empty word stands for it.
 END = b""
-FLUSH = 1_000_000
+CHUNK_TOKENS = 1_000_000
+RANGE_TOKENS = 500_000
 
 
 def tokens_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)``: word hashes and how often they occur in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, found = WordHashes(), Counter()
-
-        def flushed() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_pydict({
-                "word": pa.array([hashes[w] for w in found], pa.int64()), "n": pa.array(found.values(), pa.int64())})
-            found.clear()
-            return out
-
-        for batch in batches:
-            for text in binary_list(batch.column(0)):
-                found.update(tokens_of(text))
-                if len(found) > FLUSH:
-                    yield flushed()
-        yield flushed()
-
-    return texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
+def packed(values: np.ndarray) -> bytes:
+    """The numbers compressed with their first bytes together, then their second bytes, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
-class Numbered(dict):
-    """Numbers of the frequent words, -1 for all others, from the sorted hashes of the frequent ones."""
 
-    def __init__(self, frequent: np.ndarray):
-        super().__init__()
-        self.hashes, self.frequent = WordHashes(), dict(zip(frequent.tolist(), range(len(frequent))))
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= FLUSH:
-            self.clear()
-        value = self[word] = self.frequent.get(self.hashes[word], -1)
-        return value
 
+class _Chunk:
+    """Texts of one task, with their words numbered as they come."""
 
-def _text_key(text: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+    def __init__(self):
+        self.ids, self.codes, self.numbers, self.size = [], [], {}, 0
 
+    def add(self, doc_id, text: bytes) -> None:
+        tokens, numbers = tokens_of(text), self.numbers
+        self.ids.append(doc_id)
+        self.codes.append(np.fromiter((numbers.setdefault(t, len(numbers)) for t in tokens), np.int32, len(tokens)))
+        self.size += len(tokens)
 
-def _word_scorer(words: np.ndarray, counts: np.ndarray, scale: float):
-    """The function that scores the single words of one text, for use within one task.
+    def row(self, learn: bool, id_type: pa.DataType) -> pa.RecordBatch:
+        hashes = [xxhash.xxh3_64_intdigest(word) - (1 << 63) for word in self.numbers]
+        return pa.RecordBatch.from_pydict({
+            "ids": pa.array([self.ids], pa.list_(id_type)), "learn": [learn], "size": [self.size],
+            "lengths": pa.array([[len(c) for c in self.codes]], pa.list_(pa.int32())),
+            "words": pa.array([hashes], pa.list_(pa.int64())), "codes": [packed(np.concatenate(self.codes))]})
 
-    It returns a key of the text, the number of tokens, of frequent ones, the log probability
-    of these, and the hashes of the rare ones.
-    """
-    numbers, single = Numbered(words), np.log10((counts + ADDED) / scale).tolist()
-
-    def score(text: bytes) -> tuple:
-        tokens, base, rare = tokens_of(text), 0.0, []
-        for token in tokens:
-            word = numbers[token]
-            if word < 0:
-                rare.append(numbers.hashes[token])
-            else:
-                base += single[word]
-        return _text_key(text), len(tokens), len(tokens) - len(rare), base, rare
-
-    return score
-
-
-def _tokens(docs: DataFrame, order: int) -> DataFrame:
-    """``(text_key, learn, w0, w1, ...)``: each token of each text and the ``order - 1`` before it, null before the start."""
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, waiting, size = WordHashes(), [], 0
-
-        def flushed() -> pa.RecordBatch:
-            keys, learn, words = zip(*waiting)
-            lengths = np.array([len(w) for w in words])
-            place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            flat = np.concatenate(words)
-            columns = {"text_key": pa.array(np.repeat(np.array(keys, np.int64), lengths)),
-                       "learn": pa.array(np.repeat(np.array(learn, bool), lengths))}
-            for back in range(order):
-                columns[f"w{back}"] = pa.array(np.roll(flat, back), mask=place < back)
-            waiting.clear()
-            return pa.RecordBatch.from_pydict(columns)
 
+def _chunks(docs: DataFrame) -> DataFrame:
+    """All texts in chunks, those to learn from apart from the others."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, id_type = {}, None
         for batch in batches:
-            for text, learn in zip(binary_list(batch.column(0)), batch.column(1).to_pylist()):
-                words = np.array([hashes[w] for w in tokens_of(text)], dtype=np.int64)
-                waiting.append((_text_key(text), learn, words))
-                size += len(words)
-                if size > FLUSH // 8:
-                    yield flushed()
-                    size = 0
-        if waiting:
-            yield flushed()
-
-    words = "".join(f", w{back} bigint" for back in range(order))
-    return docs.select("text", "learn").mapInArrow(spread, "text_key bigint, learn boolean" + words)
-
-
-def _gram(first: int, last: int) -> Column:
-    """The key of the n-gram from ``first`` to ``last`` tokens back: a hash of its history's key and its ending's."""
-    if first == last:
-        return F.col(f"w{last}")
-    return F.xxhash64(_gram(first, last + 1), _gram(first - 1, last))
-
-
-def _arcs(docs: DataFrame, counts: DataFrame, scale: float, order: int) -> DataFrame:
-    """``(gram, whole, gain)``: log probabilities of all n-grams, and what each adds to its path.
-
-    ``gain`` is the change against the path that fails at the n-gram's history and goes on
-    with its ending. The backoff weight of a history is a row of its own, as it counts wherever
-    the history occurs.
+            id_type = batch.schema.field(0).type
+            for doc_id, text, learn in zip(batch.column(0).to_pylist(), binary_list(batch.column(1)), batch.column(2).to_pylist()):
+                chunk = waiting.setdefault(learn, _Chunk())
+                chunk.add(doc_id, text)
+                if chunk.size >= CHUNK_TOKENS:
+                    yield waiting.pop(learn).row(learn, id_type)
+        for learn, chunk in waiting.items():
+            yield chunk.row(learn, id_type)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text", "learn").mapInArrow(
+        gather, f"ids array<{id_type}>, learn boolean, size bigint, lengths array<int>, words array<bigint>, codes binary")
+    return saved(rows.withColumn("chunk", F.monotonically_increasing_id()))
+
+
+def _grams(row: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the n-grams that end at each token of a chunk, a row for each length, and which of them exist.
+
+    Those that would begin before their text do not. The key of an n-gram mixes that of its
+    history with its last word.
     """
-    shorter = counts.select(F.col("word").alias("gram"), ((F.col("n") + ADDED) / scale).alias("chance"))
-    rows = shorter.select("gram", F.log10("chance").alias("whole"), F.lit(0.0).alias("gain"))
-    for back in range(1, order):
-        grams = _tokens(docs.where("learn"), back + 1).where(F.col(f"w{back}").isNotNull()).select(
-            _gram(back, 1).alias("history"), _gram(back - 1, 0).alias("ending"))
-        grams = grams.groupBy("history", "ending").agg(F.count(F.lit(1)).alias("n"))
-        grams = saved(grams.join(shorter.select(F.col("gram").alias("ending"), F.col("chance").alias("shorter")), "ending"))
-        left = F.lit(DISCOUNT) * F.count(F.lit(1)) / F.sum("n")
-        states = saved(grams.groupBy("history").agg(
-            F.sum("n").alias("total"),
-            F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(1 - F.sum("shorter"), F.lit(1e-9))).alias("failure")))
-        arcs = grams.join(states, "history").withColumn("chance", (F.col("n") - DISCOUNT) / F.col("total")).select(
-            F.xxhash64("history", "ending").alias("gram"), "chance", F.log10("chance").alias("whole"),
-            (F.log10("chance") - F.log10("shorter") - F.col("failure")).alias("gain"))
-        shorter = arcs.select("gram", "chance")
-        rows = rows.union(arcs.select("gram", "whole", "gain")).union(
-            states.select("history", F.lit(0.0), "failure"))
-    return rows
-
-
-def _paths(docs: DataFrame, arcs: DataFrame, order: int) -> DataFrame:
-    """``(text_key, learn, path)``: sums over the n-grams of all texts with that key.
-
-    The model knows every n-gram of a text it learned from, so there the longest ones have the
-    whole probability. Elsewhere ``path`` is what n-grams add to that of single words.
+    lengths = np.array(row["lengths"])
+    words = np.array(row["words"], np.int64).view(np.uint64)[unpacked(row["codes"], np.int32)]
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    keys = [words]
+    for _ in range(1, order):
+        mixed = np.roll(keys[-1], 1) * np.uint64(0x9E3779B97F4A7C15) + words
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        keys.append(mixed ^ (mixed >> np.uint64(31)))
+    return np.stack(keys), place >= np.arange(order)[:, None]
+
+
+def _requests(chunks: DataFrame, order: int, ranges: int) -> DataFrame:
+    """``(chunk, range, keys, counts)``: the different n-grams of each chunk, by range of their keys."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (row,) = batch.slice(i, 1).to_pylist()
+                keys, real = _grams(row, order)
+                keys, counts = np.unique(keys[real], return_counts=True)
+                cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+                parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": pa.array([row["chunk"]] * len(parts), pa.int64()),
+                    "range": pa.array([k for k, _, _ in parts], pa.int64()),
+                    "keys": pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+                    "counts": pa.array([packed(counts[a:b]) if row["learn"] else None for _, a, b in parts], pa.binary())})
+
+    return chunks.select("chunk", "learn", "lengths", "words", "codes").mapInArrow(
+        ask, "chunk bigint, range bigint, keys binary, counts binary")
+
+
+def _count_range(requests: pa.Table) -> pa.Table:
+    """Answers each chunk's request with the counts over all chunks, in the order of its keys."""
+    keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in requests["keys"].to_pylist()]
+    counts = [np.zeros(len(k), np.int64) if c is None else unpacked(c, np.int64)
+              for k, c in zip(keys, requests["counts"].to_pylist())]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    different, which = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.zeros(len(different), np.int64)
+    np.add.at(totals, which, np.concatenate(counts))
+    return pa.table({"chunk": requests["chunk"], "range": requests["range"],
+                     "totals": pa.array([packed(t) for t in np.split(totals[which], ends)], pa.binary())})
+
+
+def _traverse(known: np.ndarray, arcs: np.ndarray, failures: np.ndarray, lengths: list[int]) -> list[float]:
+    """The log probability of each text: one pass from left to right that carries the state.
+
+    The state is the number of words before a token that the automaton remembers. ``known`` is
+    the longest history with an arc for each token; ``arcs`` and ``failures`` hold the weights
+    of a token's arc and of the failure arc from a history of each length.
     """
-    grams = [F.when(F.col(f"w{back}").isNotNull(), _gram(back, 0)) for back in reversed(range(order))]
-    asked = _tokens(docs, order).select("text_key", "learn", F.explode(
-        F.when(F.col("learn"), F.array(F.coalesce(*grams))).otherwise(F.array(*grams))).alias("gram"))
-    return asked.join(arcs, "gram").groupBy("text_key", "learn").agg(
-        F.sum(F.when(F.col("learn"), F.col("whole")).otherwise(F.col("gain"))).alias("path"))
+    longest, scores = len(arcs) - 1, []
+    depths, arcs, failures = iter(known.tolist()), zip(*arcs.tolist()), zip(*failures.tolist())
+    for length in lengths:
+        state, score = 0, 0.0
+        for _ in range(length):
+            depth, arc, failure = next(depths), next(arcs), next(failures)
+            while state > depth:
+                score += failure[state]
+                state -= 1
+            score += arc[state]
+            if state < longest:
+                state += 1
+        scores.append(score)
+    return scores
+
+
+def _score_chunk(row: dict, totals: np.ndarray, order: int, scale: float, prior: float) -> dict[str, list]:
+    """Scores of a chunk's texts, from the corpus counts of its different n-grams in the order of their keys."""
+    keys, real = _grams(row, order)
+    counts = np.zeros(keys.shape, np.int64)
+    counts[real] = totals[np.unique(keys[real], return_inverse=True)[1]]
+    chance = (counts[0] + ADDED) / scale
+    arcs, failures = [np.log10(chance)], [np.zeros(len(chance))]
+    for longer in range(1, order):
+        history = np.where(real[longer], np.roll(counts[longer - 1], 1), 0)
+        chance = (counts[longer] + prior * chance) / (history + prior)
+        arcs.append(np.log10(chance))
+        failures.append(np.log10(prior / (history + prior)))
+    starts = np.cumsum([0, *row["lengths"][:-1]])
+    return {
+        "n_tokens": row["lengths"], "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), starts),
+        "base_score": np.add.reduceat(arcs[0], starts),
+        "score": _traverse((counts[1:] > 0).sum(axis=0), np.stack(arcs), np.stack(failures), row["lengths"])}
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                order: int = ORDER, least_share: float = LEAST_SHARE) -> DataFrame:
+                order: int = ORDER, prior: float = PRIOR) -> DataFrame:
     """Token counts and log10 probabilities of every text under a model of the rows where ``learn`` holds.
 
     Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row,
     repeated ones included. Null and empty texts consist of their end alone. ``base_score``
     adds up single-word probabilities; ``score`` is that of the automaton. With nothing to
-    learn from, all tokens are unknown and equally likely. ``least_share`` decides which word
-    counts are sent to every task, not the result.
+    learn from, all tokens are unknown and equally likely.
+
+    A word after a history has the probability ``(n + prior * p) / (N + prior)``: ``n`` and ``N``
+    count the n-gram and its history, and ``p`` is its probability after the next shorter history.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    counts = saved(_word_counts(docs.where("learn").select("text")).where("n > 0"))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    chunks = _chunks(docs)
+    size, total = chunks.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("learn"), F.col("size"))), F.lit(0))).first()
+    distinct = chunks.where("learn").select(F.explode("words")).distinct().count()
     scale = total + ADDED * (distinct + 1)
-    rows = counts.where(F.col("n") >= max(2.0, least_share * total)).orderBy("word").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((rows["word"].to_numpy(), rows["n"].to_numpy()))
-    score = text_function(
-        "text_key bigint, n_tokens bigint, n_frequent bigint, base double, rare array<bigint>",
-        lambda: _word_scorer(*shared.value, scale))
-    scored = saved(docs.select("doc_id", "learn", score(F.col("text")).alias("s")).select("doc_id", "learn", "s.*"))
-    scored = scored.withColumn("row", F.monotonically_increasing_id())
-    unseen = log10(ADDED / scale)
-    found = (
-        scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-        .groupBy("row").agg(
-            F.count(F.lit(1)).alias("n_found"),
-            F.sum(F.log10((F.col("n") + ADDED) / scale) - unseen).alias("gain")))
-    base = F.col("base") + F.size("rare") * F.lit(unseen) + F.coalesce("gain", F.lit(0.0))
-    copies = scored.groupBy("text_key", "learn").agg(F.count(F.lit(1)).alias("copies"))
-    paths = _paths(docs, _arcs(docs, counts, scale, order), order).join(copies, ["text_key", "learn"]).select(
-        "text_key", "learn", (F.col("path") / F.col("copies")).alias("path"))
-    return scored.join(found, "row", "left").join(paths, ["text_key", "learn"], "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"),
-        (F.when(F.col("learn"), 0.0).otherwise(base) + F.coalesce("path", F.lit(0.0))).alias("score"))
+    answers = _requests(chunks, order, max(1, ceil(size / RANGE_TOKENS))).groupBy("range").applyInArrow(
+        _count_range, "chunk bigint, range bigint, totals binary")
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,) = chunk.drop_columns("ids").to_pylist()
+        totals = [unpacked(t, np.int64) for t in answers.sort_by("range")["totals"].to_pylist()]
+        return pa.table({"doc_id": chunk["ids"].combine_chunks().flatten(),
+                         **_score_chunk(row, np.concatenate(totals), order, scale, prior)})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    scored = chunks.select("chunk", "ids", "lengths", "words", "codes").groupBy("chunk").cogroup(
+        answers.groupBy("chunk")).applyInArrow(
+        score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,7 +130,7 @@ def test_language_model_is_a_distribution(spark):
     learned = ["a b", "a b a", "b", "a", "b a b", "a b"] * 20
     asked = [" ".join(t) for n in range(7) for t in product("ab", repeat=n)]
     docs = frame(spark, learned + asked)
-    rows = lm_scoring.score_texts(docs, F.col("doc_id") < len(learned), least_share=0.0).where(
+    rows = lm_scoring.score_texts(docs, F.col("doc_id") < len(learned)).where(
         F.col("doc_id") >= len(learned)).collect()
     assert 0.9 < sum(10 ** r.score for r in rows) <= 1.0001
 
@@ -146,23 +146,16 @@ def test_language_model_knows_every_ngram(spark):
     learned = 61
     runs = [[*(t or "").split(), ""] for t in texts]
     seen = Counter(tuple(r[i:i + n]) for r in runs[:learned] for n in (1, 2, 3) for i in range(len(r) - n + 1))
-    followers = {}
-    for gram in seen:
-        followers.setdefault(gram[:-1], []).append(gram)
-    scale = sum(n for g, n in seen.items() if len(g) == 1) + 0.1 * (len(followers[()]) + 1)
+    single = [n for g, n in seen.items() if len(g) == 1]
+    scale = sum(single) + 0.1 * (len(single) + 1)
 
     def chance(gram):
         history = gram[:-1]
         if not history:
             return (seen[gram] + 0.1) / scale
-        if gram in seen:
-            return (seen[gram] - 0.5) / seen[history]
-        if history not in followers:
-            return chance(gram[1:])
-        left = 0.5 * len(followers[history]) / seen[history]
-        return left / (1 - sum(chance(g[1:]) for g in followers[history])) * chance(gram[1:])
-
-    scored = lm_scoring.score_texts(frame(spark, texts), F.col("doc_id") < learned, least_share=0.01).collect()
+        return (seen[gram] + 0.5 * chance(gram[1:])) / (seen[history] + 0.5)
+
+    scored = lm_scoring.score_texts(frame(spark, texts), F.col("doc_id") < learned, prior=0.5).collect()
     assert len(scored) == len(texts)
     for r in scored:
         run = runs[r.doc_id]
