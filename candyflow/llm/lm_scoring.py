@@ -7,10 +7,12 @@ single words. Each text is read once from left to right; the traversal carries i
 adds up log probabilities.
 
 The automaton grows with the corpus, so no task holds all of it. Texts are read into chunks of
-about ``CHUNK_TOKENS`` tokens. A chunk sends each n-gram it holds once, with how often it
-learned it, to the range of hashes that counts it, gets the count over the whole corpus back, and
-builds the part of the automaton that its own texts can reach. Smoothing needs the counts of
-n-grams alone, never all arcs of one history, so no frequent word or phrase gathers in a task.
+about ``CHUNK_TOKENS`` tokens. A chunk sends each n-gram it holds once, with how often it holds
+it, to the range of hashes that counts it, gets the count over the whole corpus back, and
+builds the part of the automaton that its own texts can reach. This goes by length: an n-gram
+around a shorter one that occurs nowhere else occurs nowhere else either, and is not sent.
+Smoothing needs the counts of n-grams alone, never all arcs of one history, so no frequent word
+or phrase gathers in a task.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ ADDED = 0.1
 END = b""
 CHUNK_TOKENS = 1_000_000
 RANGE_TOKENS = 500_000
+ANSWER = "length int, chunk bigint, range bigint, totals binary, alone binary, learned bigint"
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -52,6 +55,15 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, kept as differences."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 class _Chunk:
     """Texts of one task, with their words numbered as they come."""
 
@@ -65,15 +77,16 @@ class _Chunk:
         self.size += len(tokens)
 
     def row(self, learn: bool, id_type: pa.DataType) -> pa.RecordBatch:
-        hashes = [xxhash.xxh3_64_intdigest(word) - (1 << 63) for word in self.numbers]
+        hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in self.numbers], np.uint64)
+        words, codes = np.unique(hashes, return_inverse=True)
         return pa.RecordBatch.from_pydict({
             "ids": pa.array([self.ids], pa.list_(id_type)), "learn": [learn], "size": [self.size],
-            "lengths": pa.array([[len(c) for c in self.codes]], pa.list_(pa.int32())),
-            "words": pa.array([hashes], pa.list_(pa.int64())), "codes": [packed(np.concatenate(self.codes))]})
+            "lengths": pa.array([[len(c) for c in self.codes]], pa.list_(pa.int32())), "words": [packed_keys(words)],
+            "codes": [packed(codes.astype(np.int32)[np.concatenate(self.codes)])]})
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """All texts in chunks, those to learn from apart from the others."""
+    """All texts in chunks, those to learn from apart from the others, dealt out by chunk once for all later steps."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, id_type = {}, None
         for batch in batches:
@@ -88,59 +101,80 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", "learn").mapInArrow(
-        gather, f"ids array<{id_type}>, learn boolean, size bigint, lengths array<int>, words array<bigint>, codes binary")
-    return saved(rows.withColumn("chunk", F.monotonically_increasing_id()))
+        gather, f"ids array<{id_type}>, learn boolean, size bigint, lengths array<int>, words binary, codes binary")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return saved(rows.withColumn("chunk", F.monotonically_increasing_id()).repartition(partitions, "chunk"))
 
 
-def _grams(row: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the n-grams that end at each token of a chunk, a row for each length, and which of them exist.
+def _look_up(chunk: pa.Table, answers: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The corpus counts of the n-grams that end at each token of a chunk, as far as answered.
 
-    Those that would begin before their text do not. The key of an n-gram mixes that of its
-    history with its last word.
+    Returns the counts, a row for each length; which n-grams exist, as those that would begin
+    before their text do not; and the different keys of the first length without answers with
+    their counts in the chunk, in the order in which they are asked for and answered.
     """
-    lengths = np.array(row["lengths"])
-    words = np.array(row["words"], np.int64).view(np.uint64)[unpacked(row["codes"], np.int32)]
-    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    keys = [words]
-    for _ in range(1, order):
-        mixed = np.roll(keys[-1], 1) * np.uint64(0x9E3779B97F4A7C15) + words
-        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        keys.append(mixed ^ (mixed >> np.uint64(31)))
-    return np.stack(keys), place >= np.arange(order)[:, None]
-
-
-def _requests(chunks: DataFrame, order: int, ranges: int) -> DataFrame:
-    """``(chunk, range, keys, counts)``: the different n-grams of each chunk, by range of their keys."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (row,) = chunk.select(["learn", "lengths", "words", "codes"]).to_pylist()
+    lengths, codes, words = np.array(row["lengths"]), unpacked(row["codes"], np.int32), unpacked_keys(row["words"])
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    real = place >= np.arange(order)[:, None]
+    found = np.where(real, int(row["learn"]), 0)
+    answered = answers.sort_by([("length", "ascending"), ("range", "ascending")]).to_pydict()
+    single, keys = words[codes], words[codes]
+    different, which, sent = words, codes, real[0]
+    for length in range(order):
+        if length:
+            # The key of an n-gram mixes that of its history with its last word.
+            keys = np.roll(keys, 1) * np.uint64(0x9E3779B97F4A7C15) + single
+            keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            keys ^= keys >> np.uint64(31)
+            sent = real[length] & ~alone & ~np.roll(alone, 1)
+            different, which = np.unique(keys[sent], return_inverse=True)
+        parts = [i for i, n in enumerate(answered["length"]) if n == length]
+        if len(different) and not parts:
+            break
+        alone = np.ones(len(codes), bool)
+        if parts:
+            found[length][sent] = np.concatenate([unpacked(answered["totals"][i], np.int64) for i in parts])[which]
+            alone[sent] = np.concatenate([unpacked(answered["alone"][i], np.bool_) for i in parts])[which]
+    return found, real, different, np.bincount(which, minlength=len(different))
+
+
+def _answers(chunks: DataFrame, answers: DataFrame, length: int, ranges: int) -> DataFrame:
+    """Corpus counts of the n-grams of one length, for each chunk and range of keys that it asks for.
+
+    ``totals`` counts the texts to learn from, ``alone`` marks what occurs once in all texts, and
+    ``learned`` adds up to the number of different n-grams in the texts to learn from.
+    """
+    def ask(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        _, _, keys, counts = _look_up(chunk, answers, length + 1)
         edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-        for batch in batches:
-            for i in range(batch.num_rows):
-                (row,) = batch.slice(i, 1).to_pylist()
-                keys, real = _grams(row, order)
-                keys, counts = np.unique(keys[real], return_counts=True)
-                cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-                parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                yield pa.RecordBatch.from_pydict({
-                    "chunk": pa.array([row["chunk"]] * len(parts), pa.int64()),
-                    "range": pa.array([k for k, _, _ in parts], pa.int64()),
-                    "keys": pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
-                    "counts": pa.array([packed(counts[a:b]) if row["learn"] else None for _, a, b in parts], pa.binary())})
-
-    return chunks.select("chunk", "learn", "lengths", "words", "codes").mapInArrow(
-        ask, "chunk bigint, range bigint, keys binary, counts binary")
-
-
-def _count_range(requests: pa.Table) -> pa.Table:
-    """Answers each chunk's request with the counts over all chunks, in the order of its keys."""
-    keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in requests["keys"].to_pylist()]
-    counts = [np.zeros(len(k), np.int64) if c is None else unpacked(c, np.int64)
-              for k, c in zip(keys, requests["counts"].to_pylist())]
-    ends = np.cumsum([len(k) for k in keys])[:-1]
-    different, which = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.zeros(len(different), np.int64)
-    np.add.at(totals, which, np.concatenate(counts))
-    return pa.table({"chunk": requests["chunk"], "range": requests["range"],
-                     "totals": pa.array([packed(t) for t in np.split(totals[which], ends)], pa.binary())})
+        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+        parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        return pa.table({
+            "chunk": pa.array(chunk["chunk"].to_pylist() * len(parts), pa.int64()),
+            "learn": pa.array(chunk["learn"].to_pylist() * len(parts), pa.bool_()),
+            "range": pa.array([k for k, _, _ in parts], pa.int64()),
+            "keys": pa.array([packed_keys(keys[a:b]) for _, a, b in parts], pa.binary()),
+            "counts": pa.array([packed(counts[a:b]) for _, a, b in parts], pa.binary())})
+
+    def count(asked: pa.Table) -> pa.Table:
+        keys = [unpacked_keys(k) for k in asked["keys"].to_pylist()]
+        sizes = [len(k) for k in keys]
+        counts = np.concatenate([unpacked(c, np.int64) for c in asked["counts"].to_pylist()])
+        different, which = np.unique(np.concatenate(keys), return_inverse=True)
+        everywhere, totals = np.zeros((2, len(different)), np.int64)
+        np.add.at(everywhere, which, counts)
+        np.add.at(totals, which, counts * np.repeat(asked["learn"].to_numpy(), sizes))
+        ends = np.cumsum(sizes)[:-1]
+        return pa.table({
+            "length": pa.array([length] * len(keys), pa.int32()), "chunk": asked["chunk"], "range": asked["range"],
+            "totals": pa.array([packed(t) for t in np.split(totals[which], ends)], pa.binary()),
+            "alone": pa.array([packed(t) for t in np.split((everywhere == 1)[which], ends)], pa.binary()),
+            "learned": pa.array([int((totals > 0).sum())] + [0] * (len(keys) - 1), pa.int64())})
+
+    requests = chunks.drop("ids").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        ask, "chunk bigint, learn boolean, range bigint, keys binary, counts binary")
+    return saved(requests.groupBy("range").applyInArrow(count, ANSWER))
 
 
 def _traverse(known: np.ndarray, arcs: np.ndarray, failures: np.ndarray, lengths: list[int]) -> list[float]:
@@ -166,11 +200,9 @@ def _traverse(known: np.ndarray, arcs: np.ndarray, failures: np.ndarray, lengths
     return scores
 
 
-def _score_chunk(row: dict, totals: np.ndarray, order: int, scale: float, prior: float) -> dict[str, list]:
-    """Scores of a chunk's texts, from the corpus counts of its different n-grams in the order of their keys."""
-    keys, real = _grams(row, order)
-    counts = np.zeros(keys.shape, np.int64)
-    counts[real] = totals[np.unique(keys[real], return_inverse=True)[1]]
+def _score_chunk(chunk: pa.Table, answers: pa.Table, order: int, scale: float, prior: float) -> pa.Table:
+    """Scores of a chunk's texts."""
+    counts, real, _, _ = _look_up(chunk, answers, order)
     chance = (counts[0] + ADDED) / scale
     arcs, failures = [np.log10(chance)], [np.zeros(len(chance))]
     for longer in range(1, order):
@@ -178,11 +210,13 @@ def _score_chunk(row: dict, totals: np.ndarray, order: int, scale: float, prior:
         chance = (counts[longer] + prior * chance) / (history + prior)
         arcs.append(np.log10(chance))
         failures.append(np.log10(prior / (history + prior)))
-    starts = np.cumsum([0, *row["lengths"][:-1]])
-    return {
-        "n_tokens": row["lengths"], "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), starts),
+    (lengths,) = chunk["lengths"].to_pylist()
+    starts = np.cumsum([0, *lengths[:-1]])
+    return pa.table({
+        "doc_id": chunk["ids"].combine_chunks().flatten(), "n_tokens": pa.array(lengths, pa.int64()),
+        "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), starts),
         "base_score": np.add.reduceat(arcs[0], starts),
-        "score": _traverse((counts[1:] > 0).sum(axis=0), np.stack(arcs), np.stack(failures), row["lengths"])}
+        "score": _traverse((counts[1:] > 0).sum(axis=0), np.stack(arcs), np.stack(failures), lengths)})
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -200,22 +234,17 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     chunks = _chunks(docs)
-    size, total = chunks.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("learn"), F.col("size"))), F.lit(0))).first()
-    distinct = chunks.where("learn").select(F.explode("words")).distinct().count()
+    size, total = chunks.agg(F.sum("size"), F.coalesce(F.sum(F.when(F.col("learn"), F.col("size"))), F.lit(0))).first()
+    ranges = max(1, ceil((size or 0) / RANGE_TOKENS))
+    answers = docs.sparkSession.createDataFrame([], ANSWER)
+    for length in range(order):
+        answers = answers.union(_answers(chunks, answers, length, ranges))
+    distinct = answers.where("length = 0").agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
     scale = total + ADDED * (distinct + 1)
-    answers = _requests(chunks, order, max(1, ceil(size / RANGE_TOKENS))).groupBy("range").applyInArrow(
-        _count_range, "chunk bigint, range bigint, totals binary")
-
-    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        (row,) = chunk.drop_columns("ids").to_pylist()
-        totals = [unpacked(t, np.int64) for t in answers.sort_by("range")["totals"].to_pylist()]
-        return pa.table({"doc_id": chunk["ids"].combine_chunks().flatten(),
-                         **_score_chunk(row, np.concatenate(totals), order, scale, prior)})
-
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = chunks.select("chunk", "ids", "lengths", "words", "codes").groupBy("chunk").cogroup(
-        answers.groupBy("chunk")).applyInArrow(
-        score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
+    scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        lambda chunk, answers: _score_chunk(chunk, answers, order, scale, prior),
+        f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
