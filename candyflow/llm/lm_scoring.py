@@ -28,11 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candyflow.llm.quality import in_fold
-from candyflow.llm.texts import binary_list, saved, table
+from candyflow.llm.texts import binary_list, saved, saved_by, table
 
 ORDER = 3
 #: Occurrences that the next shorter history counts for, beside those of a history itself.
-PRIOR = 2.0
+PRIOR = 30.0
 ADDED = 0.1
 #: The end of a text counts as a token; no word is empty, so the empty word stands for it.
 END = b""
@@ -86,7 +86,7 @@ class _Chunk:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """All texts in chunks, those to learn from apart from the others, dealt out by chunk once for all later steps."""
+    """All texts in chunks, those to learn from apart from the others, stored by chunk once for all later steps."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, id_type = {}, None
         for batch in batches:
@@ -102,8 +102,8 @@ def _chunks(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", "learn").mapInArrow(
         gather, f"ids array<{id_type}>, learn boolean, size bigint, lengths array<int>, words binary, codes binary")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return saved(rows.withColumn("chunk", F.monotonically_increasing_id()).repartition(partitions, "chunk"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return saved_by(rows.withColumn("chunk", F.monotonically_increasing_id()), "chunk", buckets)
 
 
 def _look_up(chunk: pa.Table, answers: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ and ``bytes.strip`` without arguments treat exactly space and \\x09 to \\x0D as
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from candyflow.session import checkpoint_root
+from candyflow.session import checkpoint_root, work_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +29,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved_by(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``saved``, but as a table in buckets of ``key``, so that grouping by it later exchanges nothing.
+
+    The table's name is dropped at once; its files stay in the shared checkpoint folder.
+    """
+    spark, name = df.sparkSession, f"saved_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=work_folder(spark, "buckets"))
+    out = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return out
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, where the optimizer would repeat it for every use."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
