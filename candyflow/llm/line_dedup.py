@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candyflow.llm.minimal_hash import MinimalHash
-from candyflow.llm.texts import saved, table, text_function
+from candyflow.llm.texts import free_name, saved, table, text_function
 
 INDEX = "shard int, bits binary, sizes array<bigint>, prints binary, counts binary"
 LINES_PER_SHARD = 1_000_000
@@ -124,9 +124,10 @@ def _probe_group(probes: pa.Table, arrays: pa.Table) -> pa.Table:
 
 def _routed(docs: DataFrame, index: DataFrame, shards: int, min_chars: int, text_col: str, out: str) -> DataFrame:
     """The same result with the index left distributed: line hashes travel to their shard."""
-    keyed = docs.withColumn("_row", F.xxhash64(F.col(text_col)))
+    row, found = free_name(docs, "_row"), free_name(docs, "_hits")
+    keyed = docs.withColumn(row, F.xxhash64(F.col(text_col)))
     probes = saved(keyed.select(
-        F.col("_row").alias("row"), F.explode(_hashes(min_chars)(F.col(text_col))["hashes"]).alias("hash")
+        F.col(row).alias("row"), F.explode(_hashes(min_chars)(F.col(text_col))["hashes"]).alias("hash")
     ).distinct())
     salts = probes.count() // (PROBES_PER_TASK * shards) + 1
     probes = probes.withColumn("shard", F.pmod("hash", F.lit(shards)).cast("int")).withColumn(
@@ -135,7 +136,7 @@ def _routed(docs: DataFrame, index: DataFrame, shards: int, min_chars: int, text
     hits = (
         probes.groupBy("shard", "salt").cogroup(arrays.groupBy("shard", "salt"))
         .applyInArrow(_probe_group, "row bigint, hash bigint")
-        .groupBy("row").agg(F.collect_list("hash").alias("_hits"))
+        .groupBy(F.col("row").alias(row)).agg(F.collect_list("hash").alias(found))
     )
 
     def one(text: bytes, hits: list[int] | None) -> tuple:
@@ -143,8 +144,7 @@ def _routed(docs: DataFrame, index: DataFrame, shards: int, min_chars: int, text
         return _kept(text, [_hash(k) in known for k in line_keys(text)])
 
     drop = text_function("text string, n_lines bigint, n_dropped bigint", lambda: one)
-    joined = keyed.join(hits, keyed["_row"] == hits["row"], "left")
-    return joined.withColumn(out, drop(F.col(text_col), F.col("_hits"))).select(*docs.columns, out)
+    return keyed.join(hits, row, "left").withColumn(out, drop(F.col(text_col), F.col(found))).select(*docs.columns, out)
 
 
 def drop_repeated_lines(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candyflow.llm.texts import let, saved, table
+from candyflow.llm.texts import free_name, let, saved, table
 
 WORD = r"[^\x20\x09-\x0D]++"
 WEIGHTS = (3, 1, 2)
@@ -163,18 +163,20 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def with_copies(docs: DataFrame, out: str = "copies") -> DataFrame:
     """``docs`` with ``out``, how often the mix takes each row; a column of that name is replaced."""
     docs = docs.drop(out)
+    doc_id, source, text_hash, own_hash = (free_name(docs, n) for n in ("_id", "_source", "_hash", "_own_hash"))
     mixed = mix_sources(docs).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
+        F.col("doc_id").alias(doc_id), F.col("source").alias(source), F.col("text_hash").alias(text_hash),
         F.col("copies").alias(out))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (
-        F.col("_own_hash") == F.col("_hash"))
-    return docs.withColumn("_own_hash", F.xxhash64("text")).join(mixed, same).select(*docs.columns, out)
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.col("source").eqNullSafe(F.col(source)) & (
+        F.col(own_hash) == F.col(text_hash))
+    return docs.withColumn(own_hash, F.xxhash64("text")).join(mixed, same).select(*docs.columns, out)
 
 
 def take_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes each: some not at all, some more than once."""
-    copies = F.array_repeat(F.lit(0), F.col("_copies").cast("int"))
-    return with_copies(docs, out="_copies").withColumn("_copy", F.explode(copies)).select(docs.columns)
+    taken, copy = free_name(docs, "_copies"), free_name(docs, "_copy")
+    copies = F.array_repeat(F.lit(0), F.col(taken).cast("int"))
+    return with_copies(docs, out=taken).withColumn(copy, F.explode(copies)).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,14 @@ def saved_by(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return out
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, where the optimizer would repeat it for every use."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candyflow.llm import decontamination, line_dedup, mixing, ngram_join, toxicity
-from candyflow.llm.texts import table
+from candyflow.llm.texts import free_name, table
 from candyflow.session import work_folder
 
 TOXIC = 0.7
@@ -27,7 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents without the lines that ten or more of them share; null texts become empty."""
-    cut = line_dedup.drop_repeated_lines(docs, out="_cut").withColumn("text", F.col("_cut.text")).drop("_cut")
+    out = free_name(docs, "_cut")
+    cut = line_dedup.drop_repeated_lines(docs, out=out).withColumn("text", F.col(out)["text"])
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
@@ -37,20 +38,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     A row is known by its id and a hash of its text, so unrelated texts that share an id both
     stay. Rows that agree in both are one document.
     """
-    docs_by_row = docs.withColumn("_row", F.struct(
+    row = free_name(docs, "_row")
+    docs_by_row = docs.withColumn(row, F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
-    groups = ngram_join.similar_groups(docs_by_row, id_col="_row")
-    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).agg(F.count(F.lit(1)).alias("rows"))
-    kept = docs_by_row.join(first.select("_row"), "_row", "left_semi")
+    groups = ngram_join.similar_groups(docs_by_row, id_col=row)
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(row)).agg(F.count(F.lit(1)).alias("rows"))
+    kept = docs_by_row.join(first.select(row), row, "left_semi")
     if not first.where("rows > 1").isEmpty():
-        kept = kept.dropDuplicates(["_row"])
+        kept = kept.dropDuplicates([row])
     return kept.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than one word in twenty belongs to a benchmark passage."""
-    found = decontamination.find_contamination(docs, table(spark, folder, "benchmark"), out="_overlap")
-    return found.where(~decontamination.is_contaminated(F.col("_overlap"))).select(docs.columns)
+    overlap = free_name(docs, "_overlap")
+    found = decontamination.find_contamination(docs, table(spark, folder, "benchmark"), out=overlap)
+    return found.where(~decontamination.is_contaminated(F.col(overlap))).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

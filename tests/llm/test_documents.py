@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from candyflow.llm import decontamination, line_dedup, lm_scoring, mixing, ngram_join
@@ -33,6 +34,23 @@ def test_repeated_lines_go_by_either_path(spark, broadcast_bytes):
     assert len(rows) == len(texts)
 
 
+def test_columns_of_any_name_pass_through(spark, tmp_path):
+    """Names that the steps use for columns of their own are no trouble in the input."""
+    names = ["row", "_row", "_hits", "_cut", "_overlap", "_copies", "_copy", "_id", "_Source", "_hash", "_own_hash"]
+    docs = frame(spark, [f"shared line\n{' '.join(words(i, 30))}" for i in range(12)] + [None]).withColumn("n_chars", F.lit(0))
+    docs = docs.select("*", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    spark.createDataFrame([("1", "an item that no text holds")], "item_id string, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    routed = line_dedup.drop_repeated_lines(docs, broadcast_bytes=0)
+    kept = {r.doc_id: r.deduped.n_dropped for r in routed.collect()}
+    assert kept == {**dict.fromkeys(range(12), 1), 12: 0}
+    results = [routed] + [stage(spark, docs, str(tmp_path)) for name, stage in corpus_pipeline.STAGES if name != "toxicity"]
+    for result in results:
+        assert result.columns[:len(docs.columns)] == docs.columns
+        rows = result.collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_benchmark_passages_are_found_in_blocks_too(spark):
     item, long = words(1, 20), words(2, 200)
     texts = [" ".join(long[:50] + item[3:17] + long[50:60]), " ".join(item[:12] + long), "Short, ITEM!", None, "", "?!"]
@@ -125,8 +143,6 @@ def test_language_model_is_a_distribution(spark):
     """Over texts of up to six words, all probabilities sum to no more than one, and nearly to it."""
     from itertools import product
 
-    from pyspark.sql import functions as F
-
     learned = ["a b", "a b a", "b", "a", "b a b", "a b"] * 20
     asked = [" ".join(t) for n in range(7) for t in product("ab", repeat=n)]
     docs = frame(spark, learned + asked)
@@ -139,8 +155,6 @@ def test_language_model_knows_every_ngram(spark):
     """Scores equal those of a plain backoff model that keeps n-grams seen once, in a corpus where each is a tiny share."""
     from math import isclose, log10
 
-    from pyspark.sql import functions as F
-
     texts = [" ".join(words(seed, 40, vocabulary=60)) for seed in range(60)]
     texts += [texts[0], " ".join(words(99, 30, vocabulary=70)), texts[1] + " new", texts[2], None]
     learned = 61
@@ -165,8 +179,6 @@ def test_language_model_knows_every_ngram(spark):
 def test_language_model_base_counts(spark):
     from math import isclose, log10
 
-    from pyspark.sql import functions as F
-
     texts = ["a a b", "A c", None, "zz a"]
     got = {r.doc_id: r for r in lm_scoring.score_texts(frame(spark, texts), F.col("doc_id") < 3).collect()}
     assert (got[3].n_tokens, got[3].n_known, got[3].train_tokens) == (3, 2, 8)
@@ -176,8 +188,6 @@ def test_language_model_base_counts(spark):
 
 
 def test_empty_tables(spark):
-    from pyspark.sql import functions as F
-
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
     assert line_dedup.drop_repeated_lines(none).count() == 0
