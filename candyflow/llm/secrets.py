@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from candyflow.llm.texts import saved, table, text_function
 
+#: Runs in the upper half of the bins from which a length class is judged alone.
+ENOUGH = 10
 FALSE_SHARE = 0.05
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -82,13 +84,22 @@ def length_limits(counts: dict[int, list[int]]) -> dict[int, int]:
     """For each length class, the lowest p-value bin in which a run passes as random.
 
     ``counts`` has the number of runs per bin. The upper half of the bins shows how many runs
-    are random; whatever a limit lets through beyond them is false.
+    are random; whatever a limit lets through beyond them is false. A class with fewer than
+    ``ENOUGH`` runs there is judged together with its neighbours, as many as it takes. Where all
+    classes together have too few, one more is taken to be there, so that a lone random run is found.
     """
     limits = {}
-    for length, bins in counts.items():
-        random = 2 * sum(bins[BINS // 2:])
+    for length in counts:
+        near = sorted(counts, key=lambda other: (abs(other - length), other))
+        bins = np.zeros(BINS, np.int64)
+        for other in near:
+            bins += counts[other]
+            if bins[BINS // 2:].sum() >= ENOUGH:
+                break
+        upper = int(bins[BINS // 2:].sum())
+        random = 2 * (upper + (upper < ENOUGH))
         for limit in range(1, BINS // 2 + 1):
-            passed = sum(bins[limit:])
+            passed = int(bins[limit:].sum())
             if passed and 1 - min(1.0, random * (1 - limit / BINS) / passed) <= FALSE_SHARE:
                 limits[length] = limit
                 break
