@@ -44,7 +44,8 @@ def start_profiles(events: DataFrame, folder: str, available_now: bool = True) -
             seen = seen.where(F.col("epoch") < epoch).join(near, "block", "left_semi")
             new = new.join(seen.select("event_id"), "event_id", "left_anti")
         new = new.persist()
-        new.select("event_id", "block").write.mode("overwrite").partitionBy("block").parquet(f"{folder}/events/epoch={epoch}")
+        # Neighbouring ids go to one task, so that a block is one file, not one for every task.
+        new.select("event_id", "block").repartition("block").write.mode("overwrite").partitionBy("block").parquet(f"{folder}/events/epoch={epoch}")
         fresh = new.where("user is not null").groupBy("user", "color").agg(
             F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         counts = fresh.union(tables.part(batch, "counts", epoch - 1, COUNTS)).groupBy("user", "color").agg(

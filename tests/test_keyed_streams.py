@@ -70,3 +70,10 @@ def test_late_rows_extend_and_join_sessions(spark, tmp_path, cut, stop_after, tu
         batches = batches[::-1]
     rows = activity.session_report(kept(spark, tmp_path, batches, cut, stop_after, keyed.start_sessions, "sessions"))
     assert sorted(map(tuple, rows.collect())) == sorted(expected)
+
+
+def test_counted_ids_take_one_file_a_block(spark, tmp_path):
+    landing = land_batches(spark, str(tmp_path), crushes()[:2], SCHEMA)
+    sinks.finish(keyed.start_profiles(sources.file_stream(spark, landing, CRUSH_LOG, 1), str(tmp_path / "run")))
+    blocks = list((tmp_path / "run/events").glob("epoch=*/block=*"))
+    assert len(blocks) > 2 and all(len(list(block.glob("*.parquet"))) == 1 for block in blocks)
