@@ -1,10 +1,10 @@
 """The basic and advanced batch reports: many labelled answers in one table.
 
-Each report derives its questions from one compact pre-aggregate of the events (one row
-per player and candy, not per event). The aggregate is checkpointed to the session's shared
-checkpoint folder, so the events are scanned and shuffled once, however many questions read
-it; left alone, Catalyst would push each question's filter below the aggregate and rescan
-the events per question.
+Each report derives its questions from compact pre-aggregates of the events: one row per player,
+or per candy, not per event. The aggregates are checkpointed to the session's shared checkpoint
+folder, so the number of scans and shuffles of the events does not grow with the questions; left
+alone, Catalyst would push each question's filter below the aggregate and rescan the events per
+question.
 """
 
 from __future__ import annotations
@@ -35,6 +35,12 @@ def _grouped(question: str, df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def player_counts(events: DataFrame) -> DataFrame:
+    """Events per player: those between 14:00 and 15:00 by colour, all others in one row."""
+    afternoon = F.coalesce(filters.time_between_condition("14:00", "15:00"), F.lit(False))
+    return events.groupBy("user", afternoon.alias("afternoon"), F.when(afternoon, C.color()).alias("color")).agg(counts.n_rows())
+
+
 def basic_crush_report(
     events: DataFrame, homes: DataFrame, city: str = "Velmora", broadcast: bool | None = None
 ) -> DataFrame:
@@ -45,19 +51,15 @@ def basic_crush_report(
     ``city_colors_14_15`` for residents of ``city``. Single counts are always present.
     """
     print(f"basic report over {events.rdd.getNumPartitions()} partitions of events")
-    base = events.groupBy(
-        "user",
-        C.color().alias("color"),
-        C.deco().alias("deco"),
-        filters.time_between_condition("12:00", "13:00").alias("noon"),
-        filters.time_between_condition("14:00", "15:00").alias("afternoon"),
-    ).agg(counts.n_rows())
-    base = reliable_checkpoint(base)
+    base = reliable_checkpoint(events.groupBy(
+        C.color().alias("color"), C.deco().alias("deco"), filters.time_between_condition("12:00", "13:00").alias("noon"),
+    ).agg(counts.n_rows()))
+    players = reliable_checkpoint(player_counts(events))
     red_striped = base.where((F.col("color") == "RED") & F.col("deco").isin("HSTRIPES", "VSTRIPES"))
     wrapped = base.where((F.col("deco") == "WRAPPED") & F.col("noon"))
-    per_user = base.groupBy("user").agg(F.sum("n").alias("n"))
+    per_user = players.groupBy("user").agg(F.sum("n").alias("n"))
     by_city = lookup.with_home_city(per_user, homes, broadcast)
-    residents = lookup.in_home_city(base.where(F.col("afternoon")), homes, city, broadcast)
+    residents = lookup.in_home_city(players.where(F.col("afternoon")), homes, city, broadcast)
     parts = [
         _single("events", base),
         _single("red_striped", red_striped),

@@ -127,3 +127,10 @@ def test_city_counts_agree_under_both_join_strategies(events, homes, strategy):
 def test_unknown_join_strategy_is_refused(events, homes):
     with pytest.raises(ValueError):
         counts.city_counts_with_join(events, homes, "nested-loop")
+
+
+def test_a_player_has_one_row_besides_the_afternoon_colours(spark):
+    hours = [(h, candy) for h in (9, 12, 14, 20, None) for candy in [("RED", "PLAIN"), ("RED", "WRAPPED"), ("BLUE", "PLAIN"), None]]
+    rows = [(i, None, "ann", candy, h and (h * 60 + 30) * 60_000_000, 0) for i, (h, candy) in enumerate(hours)]
+    got = {(r["afternoon"], r["color"]): r["n"] for r in reports.player_counts(spark.createDataFrame(rows, CRUSH_LOG)).collect()}
+    assert got == {(False, None): 16, (True, "RED"): 2, (True, "BLUE"): 1, (True, None): 1}
