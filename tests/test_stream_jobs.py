@@ -93,3 +93,9 @@ def test_a_large_dimension_spreads_one_players_events(spark, user, city):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert {r.city for r in tasks} == {city} and sum(r["count"] for r in tasks) == 4_000
     assert max(r["count"] for r in tasks) <= 2_000
+
+
+def test_colour_counts_keep_one_state_partition(spark, tmp_path):
+    records = sources.table_stream(spark, sf_dir("0.001"), "crush_messages")
+    assert streams.consume_color_counts(spark, records, str(tmp_path)).count()
+    assert [p.name for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()] == ["0"]
