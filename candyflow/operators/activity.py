@@ -27,7 +27,12 @@ def player_retention(events: DataFrame) -> DataFrame:
 
 
 def joined_sessions(sessions: DataFrame, gap_s: int) -> DataFrame:
-    """``SESSIONS`` rows with all joined that lie at most ``gap_s`` apart."""
+    """``SESSIONS`` rows with all joined that lie at most ``gap_s`` apart.
+
+    Players are spread over all shuffle partitions. Left to itself, adaptive execution gathers them
+    in few large ones, as their rows are small when compressed, and sorting these takes far more memory.
+    """
+    sessions = sessions.repartition(int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user")
     by_start = Window.partitionBy("user").orderBy("start_us", "end_us")
     before = F.max("end_us").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.when(F.col("start_us") <= before + gap_s * MICROS_PER_SECOND, 0).otherwise(1)
@@ -60,8 +65,8 @@ def peak_concurrent_players(sessions: DataFrame) -> DataFrame:
     """``(hour, players, peak, peak_at)``: per UTC hour, who was online and the most at one moment.
 
     ``sessions`` are ``SESSIONS`` rows, online from start to end, both included. They are cut at the
-    full hours, so each hour is counted on its own. Within an hour, moments are summed up before
-    they are put in order.
+    full hours, so each hour is counted on its own. Moments are put in order within each minute;
+    what changed in the earlier minutes of the hour is then added, so no task orders a whole hour.
     """
     hour_us = 3600 * MICROS_PER_SECOND
     hours = F.sequence(F.floor(F.col("start_us") / hour_us), F.floor(F.col("end_us") / hour_us))
@@ -71,7 +76,13 @@ def peak_concurrent_players(sessions: DataFrame) -> DataFrame:
     changes = parts.select("hour", F.inline(F.array(
         F.struct(F.col("start_us").alias("at"), F.lit(1).alias("change")), F.struct((F.col("end_us") + 1).alias("at"), F.lit(-1).alias("change")))))
     moments = changes.groupBy("hour", "at").agg(F.sum("change").alias("change"))
-    online = moments.withColumn("online", F.sum("change").over(Window.partitionBy("hour").orderBy("at")))
+    minute = ["hour", F.floor(F.col("at") / (60 * MICROS_PER_SECOND)).alias("minute")]
+    gained = moments.select(*minute, "at", "change").withColumn(
+        "gained", F.sum("change").over(Window.partitionBy("hour", "minute").orderBy("at")))
+    minutes = gained.groupBy("hour", "minute").agg(
+        F.sum("change").alias("change"), F.max("gained").alias("gained"), F.min_by("at", F.struct(-F.col("gained"), "at")).alias("at"))
+    before = F.sum("change").over(Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    online = minutes.withColumn("online", F.coalesce(before, F.lit(0)) + F.col("gained"))
     peaks = online.groupBy("hour").agg(F.max("online").alias("peak"), F.min_by("at", F.struct(-F.col("online"), "at")).alias("at"))
     players = parts.select("hour", "user").distinct().groupBy("hour").agg(F.count(F.lit(1)).alias("players"))
     return players.join(peaks, "hour").select(
